@@ -49,7 +49,12 @@ class Batch:
     # -- meter reports
     @cached_property
     def stats(self) -> DataFrame:
-        return metering.month_stats(self.inputs.meter_lines, self.zone)
+        """Per (report, month) line statistics, checkpointed once to the shared checkpoint folder.
+
+        Validation, monthly totals and coverage all read this small aggregate, so
+        the meter lines are scanned once for all of them.
+        """
+        return metering.month_stats(self.inputs.meter_lines, self.zone).checkpoint(eager=True)
 
     @cached_property
     def status(self) -> DataFrame:

@@ -18,3 +18,16 @@ def broadcast_within(df: DataFrame, row_bound: int | None, limit: int = BROADCAS
     if row_bound is not None and row_bound <= limit:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute a batch scan that yields fewer tasks than the cluster has cores.
+
+    A few large Parquet row groups would otherwise keep most cores idle during
+    the per-line parsing.  A scan that already has enough splits (any large
+    input) is returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding white space: Java's \s plus the no-break space used in web pages.
-_EDGE_SPACE = r"^[\s\u00a0]+|[\s\u00a0]+$"
+# Characters trimmed as surrounding white space: ASCII white space and the no-break space.
+EDGE_SPACE_CHARS = " \t\n\r\f\u000b\u00a0"
 
 # A plain decimal: optional minus sign, digits, optional '.' followed by digits.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -30,7 +30,7 @@ HTML_ENTITIES = [
 
 def strip_ws(col: Column | str) -> Column:
     """Remove leading and trailing white space; NULL stays NULL."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _EDGE_SPACE, "")
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(EDGE_SPACE_CHARS))
 
 
 def is_plain_decimal(col: Column) -> Column:

@@ -23,36 +23,39 @@ ZONED_STAMP = (
 ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
-
-
-def wall_clock_from_parts(text: Column, pattern: str, seconds_optional: bool = False) -> Column:
-    """TIMESTAMP_NTZ from the six numbered groups of `pattern`; NULL when it does not match or is no real time."""
-    sec = _part(text, pattern, 6)
-    if seconds_optional:
-        sec = F.coalesce(sec, F.lit(0))
-    ts = F.try_make_timestamp_ntz(
-        _part(text, pattern, 1), _part(text, pattern, 2), _part(text, pattern, 3),
-        _part(text, pattern, 4), _part(text, pattern, 5), sec,
-    )
-    # make_timestamp accepts 60 seconds as the next minute; a written stamp may not.
-    return F.when(text.rlike(pattern) & (sec < 60), ts)
+def _int(text: Column, pos: int | Column, length: int) -> Column:
+    return F.substring(text, pos, length).try_cast("int")
+
+
+def _stamp(text: Column, sec: Column) -> Column:
+    """TIMESTAMP_NTZ from the fixed positions of yyyy-MM-dd?HH:mm and the given seconds."""
+    return F.try_make_timestamp_ntz(
+        _int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2), _int(text, 12, 2), _int(text, 15, 2), sec)
+
+
+def price_wall_clock(text: Column) -> Column:
+    """TIMESTAMP_NTZ from text that is exactly yyyy-MM-dd HH:mm:ss and a real time, else NULL.
+
+    One pattern check validates the layout; the fields are then read by position.
+    """
+    sec = _int(text, 18, 2)
+    return F.when(text.rlike(PRICE_STAMP) & (sec < 60), _stamp(text, sec))
 
 
 def meter_wall_clock(ts_text: Column, zone: str) -> Column:
     """Instant written with an offset, expressed as wall-clock time of `zone` (TIMESTAMP_NTZ).
 
-    NULL when the text is not yyyy-MM-ddTHH:mm[:ss] followed by Z or +-HH:mm.
+    NULL when the text is not yyyy-MM-ddTHH:mm[:ss] followed by Z or +-HH:mm, or
+    is no real time.  After one pattern check every field sits at a fixed
+    position, so the text is read with substrings only.
     """
-    local = wall_clock_from_parts(ts_text, METER_STAMP, seconds_optional=True)
-    off = F.regexp_extract(ts_text, METER_STAMP, 7)
-    sign = F.when(off.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    minutes = F.when(off == "Z", F.lit(0)).otherwise(
-        sign * (F.substring(off, 2, 2).try_cast("int") * 60 + F.substring(off, 5, 2).try_cast("int"))
-    )
-    utc = F.timestamp_add("MINUTE", -minutes, local)
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    has_sec = F.substring(ts_text, 17, 1) == F.lit(":")
+    sec = F.when(has_sec, _int(ts_text, 18, 2)).otherwise(F.lit(0))
+    off = F.when(has_sec, F.substring(ts_text, 20, 6)).otherwise(F.substring(ts_text, 17, 6))
+    sign = F.when(F.substring(off, 1, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
+    minutes = F.when(off == F.lit("Z"), F.lit(0)).otherwise(sign * (_int(off, 2, 2) * 60 + _int(off, 5, 2)))
+    utc = F.timestamp_add("MINUTE", -minutes, _stamp(ts_text, sec))
+    return F.when(ts_text.rlike(METER_STAMP) & (sec < 60), F.convert_timezone(F.lit("UTC"), F.lit(zone), utc))
 
 
 def month_start(ts: Column) -> Column:
@@ -67,13 +70,8 @@ def utc_date(instant: Column) -> Column:
 
 def iso_date(text: Column) -> Column:
     """DATE from text that is exactly yyyy-MM-dd and a real calendar day, else NULL."""
-    return F.when(
-        text.rlike(ISO_DATE),
-        F.try_make_timestamp_ntz(
-            _part(text, ISO_DATE, 1), _part(text, ISO_DATE, 2), _part(text, ISO_DATE, 3),
-            F.lit(0), F.lit(0), F.lit(0),
-        ).cast("date"),
-    )
+    day = F.try_make_timestamp_ntz(_int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2), F.lit(0), F.lit(0), F.lit(0))
+    return F.when(text.rlike(ISO_DATE), day.cast("date"))
 
 
 def hour_exists(ts: Column, zone: str) -> Column:

@@ -24,6 +24,14 @@ from solarledger.functions.timeparse import meter_wall_clock, month_start
 # Column-name suffixes of the four energy types.
 TYPE_SUFFIX = {"P+": "p_plus", "P-": "p_minus", "Q+": "q_plus", "Q-": "q_minus"}
 
+# Scale of the kWh quantities (four decimal places).
+KWH_UNITS = 10000
+
+STATS_COLUMNS = (
+    "report_id", "month", "lines", "bad_ts", "bad_num", "min_ts", "max_ts",
+    "n_p_plus", "kwh_p_plus", "n_p_minus", "kwh_p_minus", "n_q_plus", "kwh_q_plus", "n_q_minus", "kwh_q_minus",
+)
+
 # Reasons a whole report is refused, in the order they are checked.
 REPORT_REASONS = ("empty", "bad_timestamp", "bad_number", "missing_energy_type")
 
@@ -59,11 +67,18 @@ def month_stats(lines: DataFrame, zone: str = ZONE) -> DataFrame:
         F.min("ts").alias("min_ts"),
         F.max("ts").alias("max_ts"),
     ]
+    # kwh has exactly four decimals, so kwh * 10^4 is an integer: summing it as BIGINT
+    # is exact and much cheaper than a wide decimal buffer (ANSI mode raises on overflow).
+    units = (F.col("kwh") * F.lit(KWH_UNITS)).cast("bigint")
     for t, suffix in TYPE_SUFFIX.items():
         is_t = F.col("energy_type") == F.lit(t)
         aggs.append(F.count_if(is_t).alias(f"n_{suffix}"))
-        aggs.append(F.sum(F.when(is_t, F.col("kwh"))).alias(f"kwh_{suffix}"))
-    return parsed.groupBy("report_id", "month").agg(*aggs)
+        aggs.append(F.sum(F.when(is_t, units)).alias(f"u_{suffix}"))
+    stats = parsed.groupBy("report_id", "month").agg(*aggs)
+    exact = [(F.col(f"u_{s}").cast("decimal(24,4)") / F.lit(KWH_UNITS)).cast("decimal(24,4)").alias(f"kwh_{s}")
+             for s in TYPE_SUFFIX.values()]
+    keep = [c for c in stats.columns if not c.startswith("u_")]
+    return stats.select(*keep, *exact).select(*STATS_COLUMNS)
 
 
 def report_status(reports: DataFrame, stats: DataFrame) -> DataFrame:
@@ -163,20 +178,28 @@ def classify_generation_entries(entries: DataFrame, monthly: DataFrame) -> DataF
     return classified.withColumn("reason", reason)
 
 
-def apply_generation_updates(monthly: DataFrame, classified: DataFrame) -> DataFrame:
-    """Set pv_generated to the valid matched entry with the greatest (seq, entry_id)."""
-    winners = (
+def generation_winners(classified: DataFrame) -> DataFrame:
+    """Per (report_id, month): the valid matched entry value with the greatest (seq, entry_id)."""
+    return (
         classified.where(F.col("matched") & (F.col("kind") == "valid"))
         .groupBy("report_id", "month")
-        .agg(F.max_by("pv_value", F.struct("seq", "entry_id")).alias("__pv"))
+        .agg(F.max_by("pv_value", F.struct("seq", "entry_id")).alias("pv_value"))
     )
+
+
+def apply_generation_winners(monthly: DataFrame, winners: DataFrame) -> DataFrame:
     return (
         monthly.join(winners, ["report_id", "month"], "left")
-        .withColumn("pv_generated", F.coalesce(F.col("__pv"), F.col("pv_generated")))
+        .withColumn("pv_generated", F.coalesce(F.col("pv_value"), F.col("pv_generated")))
         .select("report_id", "month", "sum_p_plus", "sum_p_minus", "sum_q_plus", "sum_q_minus", "pv_generated")
     )
 
 
+def apply_generation_updates(monthly: DataFrame, classified: DataFrame) -> DataFrame:
+    """Set pv_generated to the valid matched entry with the greatest (seq, entry_id)."""
+    return apply_generation_winners(monthly, generation_winners(classified))
+
+
 def rejected_generation_entries(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(
         "entry_id", "report_id", "month", "value", "seq", "entered_at", "reason")

@@ -60,14 +60,22 @@ def report_coverage(month_stats_accepted: DataFrame, series: DataFrame) -> DataF
     )
 
 
-def net_billing(priced: DataFrame, coverage: DataFrame, series: DataFrame) -> DataFrame:
-    """Monthly payments and income per report plus a total row (month NULL) with balance and verdict."""
+def monthly_values(priced: DataFrame) -> DataFrame:
+    """Exact monthly value of import (v_in) and export (v_out) per report, and its unpriced rows."""
     is_in, is_out = F.col("energy_type") == "P+", F.col("energy_type") == "P-"
-    monthly = priced.groupBy("report_id", month_start(F.col("ts")).alias("month")).agg(
+    return priced.groupBy("report_id", month_start(F.col("ts")).alias("month")).agg(
         F.sum(F.when(is_in, F.col("value_exact"))).alias("v_in"),
         F.sum(F.when(is_out, F.col("value_exact"))).alias("v_out"),
         F.count_if(F.col("price").isNull()).alias("unpriced_rows"),
     )
+
+
+def net_billing_statement(monthly: DataFrame, coverage: DataFrame, series: DataFrame) -> DataFrame:
+    """Monthly rows plus a total row (month NULL) with balance and verdict, each with the coverage bounds.
+
+    Totals are rounded from the exact sums over all months, so they can differ
+    from the sum of the rounded months.  No prices at all give no rows.
+    """
     totals = monthly.groupBy("report_id").agg(
         F.sum("v_in").alias("v_in"), F.sum("v_out").alias("v_out"), F.sum("unpriced_rows").alias("unpriced_rows"))
 
@@ -99,6 +107,11 @@ def net_billing(priced: DataFrame, coverage: DataFrame, series: DataFrame) -> Da
     )
 
 
+def net_billing(priced: DataFrame, coverage: DataFrame, series: DataFrame) -> DataFrame:
+    """Monthly payments and income per report plus a total row with balance and verdict."""
+    return net_billing_statement(monthly_values(priced), coverage, series)
+
+
 def negative_price_exposure(priced: DataFrame, accepted: DataFrame) -> DataFrame:
     """What each report pays for export and earns for import in hours with negative prices."""
     is_in, is_out = F.col("energy_type") == "P+", F.col("energy_type") == "P-"

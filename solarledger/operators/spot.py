@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from solarledger import ZONE
 from solarledger.functions.text import decode_html_text, is_plain_decimal, plain_decimal, strip_ws
 from solarledger.functions.timeparse import (
-    PRICE_STAMP, ZONED_STAMP, hour_exists, iso_date, month_start, wall_clock_from_parts,
+    ZONED_STAMP, hour_exists, iso_date, month_start, price_wall_clock,
 )
 
 PRICE_TYPE = "decimal(12,4)"
@@ -31,7 +31,7 @@ def read_spot_lines(price_files: DataFrame) -> DataFrame:
     """Each price-file line with ts, price, valid and reason ('offset', 'bad_timestamp', 'bad_price')."""
     date_t = strip_ws(F.col("date_text"))
     price_t = strip_ws(F.col("price_text"))
-    ts = wall_clock_from_parts(date_t, PRICE_STAMP)
+    ts = price_wall_clock(date_t)
     price = F.when(is_plain_decimal(price_t), price_t.try_cast(PRICE_TYPE))
     reason = (
         F.when(F.coalesce(date_t.rlike(ZONED_STAMP), F.lit(False)), F.lit("offset"))
@@ -187,7 +187,7 @@ def extract_spot_prices(pages: DataFrame) -> DataFrame:
     return (
         rows.select(
             "page_id", "page_date", (F.col("pos") + 1).cast("int").alias("row_pos"),
-            wall_clock_from_parts(ts_text, PRICE_STAMP).alias("ts"),
+            price_wall_clock(ts_text).alias("ts"),
             plain_decimal(price_text, PRICE_TYPE).alias("price"),
         )
         .where(F.col("ts").isNotNull() & F.col("price").isNotNull())

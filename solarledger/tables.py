@@ -46,6 +46,10 @@ STORED_SCHEMAS = {
 }
 
 
+# Tables whose rows are parsed one by one, so their scans should use every core.
+SPREAD_TABLES = ("meter_lines",)
+
+
 class Inputs:
     """The raw tables of one batch, read from `<base_dir>/<name>.parquet` with fixed schemas.
 
@@ -64,7 +68,12 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+            df = self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+            if name in SPREAD_TABLES:
+                from solarledger.functions.joins import spread
+
+                df = spread(df)
+            self._frames[name] = df
         return self._frames[name]
 
     def rows(self, name: str) -> int:

@@ -21,7 +21,6 @@ from solarledger.functions.joins import broadcast_within
 from solarledger.functions.rounding import r2
 from solarledger.functions.timeparse import month_start
 
-_PER_MWH = F.lit(Decimal("0.001"))
 COVERAGE_COLUMNS = ("user_start_date", "user_end_date", "start_date", "end_date")
 
 
@@ -35,7 +34,7 @@ def priced_readings(readings: DataFrame, series: DataFrame, series_bound: int |
     return (
         active_energy(readings)
         .join(prices, "ts", "left")
-        .withColumn("value_exact", F.col("kwh") * F.col("price") * _PER_MWH)
+        .withColumn("value_exact", F.col("kwh") * F.col("price") * F.lit(Decimal("0.001")))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def numbered_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+def numbered_lines(spark: SparkSession, paths: list[str] | str, recursive: bool = False) -> DataFrame:
     """(file_path, file_time, line_no, value) for every line, line_no counted from 1 per file.
 
     Spark reads a large file as several splits.  Row order inside a split is file
@@ -14,9 +14,9 @@ def numbered_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     counts of the file's earlier splits; no task ever holds a whole file.
     """
     raw = (
-        spark.read.text(paths)
+        spark.read.option("recursiveFileLookup", recursive).text(paths)
         .select(
-            F.col("_metadata.file_path").alias("file_path"),
+            F.url_decode(F.col("_metadata.file_path")).alias("file_path"),
             F.col("_metadata.file_modification_time").alias("file_time"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("seq"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from solarledger import ZONE
 from solarledger.functions.timeparse import as_instant
+from solarledger.sources.storage import materialize
 from solarledger.operators import billing, metering, settlement, spot, tariffs
 from solarledger.tables import Inputs
 
@@ -49,12 +50,12 @@ class Batch:
     # -- meter reports
     @cached_property
     def stats(self) -> DataFrame:
-        """Per (report, month) line statistics, checkpointed once to the shared checkpoint folder.
+        """Per (report, month) line statistics, written once to the shared working folder.
 
         Validation, monthly totals and coverage all read this small aggregate, so
         the meter lines are scanned once for all of them.
         """
-        return metering.month_stats(self.inputs.meter_lines, self.zone).checkpoint(eager=True)
+        return materialize(metering.month_stats(self.inputs.meter_lines, self.zone), "month_stats")
 
     @cached_property
     def status(self) -> DataFrame:
@@ -133,11 +134,23 @@ class Batch:
     def priced(self) -> DataFrame:
         return settlement.priced_readings(self.readings, self.series, self.price_bound)
 
+    @cached_property
+    def settled(self) -> DataFrame:
+        """Month statistics with spot values, from one pass over the lines (see month_settlement)."""
+        return materialize(
+            settlement.month_settlement(self.inputs.meter_lines, self.series, self.price_bound, self.zone), "settled")
+
+    @cached_property
+    def settled_accepted(self) -> DataFrame:
+        return metering.accepted_ids(metering.report_status(self.inputs.meter_reports, self.settled))
+
     @cached_property
     def coverage(self) -> DataFrame:
-        accepted_stats = self.stats.where(F.col("month").isNotNull()).join(self.accepted, "report_id", "left_semi")
+        accepted_stats = self.settled.where(F.col("month").isNotNull()).join(
+            self.settled_accepted, "report_id", "left_semi")
         return settlement.report_coverage(accepted_stats, self.series)
 
     @cached_property
     def net_billing(self) -> DataFrame:
-        return settlement.net_billing(self.priced, self.coverage, self.series)
+        months = settlement.settled_months(self.settled, self.settled_accepted)
+        return settlement.net_billing_statement(months, self.coverage, self.series)

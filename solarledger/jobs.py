@@ -229,7 +229,8 @@ def negative_price_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def export_capture_price(spark: SparkSession, base_dir: str) -> DataFrame:
-    return settlement.export_capture_price(Batch(spark, base_dir).priced)
+    b = Batch(spark, base_dir)
+    return settlement.capture_prices_from_settlement(b.settled, b.settled_accepted)
 
 
 def spot_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:

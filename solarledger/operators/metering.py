@@ -53,13 +53,8 @@ def parse_lines(lines: DataFrame, zone: str = ZONE) -> DataFrame:
     )
 
 
-def month_stats(lines: DataFrame, zone: str = ZONE) -> DataFrame:
-    """One row per (report_id, local month) of raw lines with counts, flags and exact sums.
-
-    Lines whose timestamp does not parse fall into a NULL month.  This single
-    aggregate drives both report validation and the monthly totals.
-    """
-    parsed = parse_lines(lines, zone)
+def stats_aggregates() -> list[Column]:
+    """Aggregates of parsed lines per (report, month): counts, validity flags, bounds and kWh units."""
     aggs = [
         F.count(F.lit(1)).alias("lines"),
         F.count_if(~F.col("ts_ok")).alias("bad_ts"),
@@ -74,11 +69,25 @@ def month_stats(lines: DataFrame, zone: str = ZONE) -> DataFrame:
         is_t = F.col("energy_type") == F.lit(t)
         aggs.append(F.count_if(is_t).alias(f"n_{suffix}"))
         aggs.append(F.sum(F.when(is_t, units)).alias(f"u_{suffix}"))
-    stats = parsed.groupBy("report_id", "month").agg(*aggs)
+    return aggs
+
+
+def finish_stats(grouped: DataFrame) -> DataFrame:
+    """Turn the kWh unit sums of `stats_aggregates` back into exact decimals; keep any extra columns."""
     exact = [(F.col(f"u_{s}").cast("decimal(24,4)") / F.lit(KWH_UNITS)).cast("decimal(24,4)").alias(f"kwh_{s}")
              for s in TYPE_SUFFIX.values()]
-    keep = [c for c in stats.columns if not c.startswith("u_")]
-    return stats.select(*keep, *exact).select(*STATS_COLUMNS)
+    extra = [c for c in grouped.columns if c not in STATS_COLUMNS and not c.startswith("u_")]
+    return grouped.select(*[c for c in grouped.columns if not c.startswith("u_")], *exact).select(
+        *STATS_COLUMNS, *extra)
+
+
+def month_stats(lines: DataFrame, zone: str = ZONE) -> DataFrame:
+    """One row per (report_id, local month) of raw lines with counts, flags and exact sums.
+
+    Lines whose timestamp does not parse fall into a NULL month.  This single
+    aggregate drives both report validation and the monthly totals.
+    """
+    return finish_stats(parse_lines(lines, zone).groupBy("report_id", "month").agg(*stats_aggregates()))
 
 
 def report_status(reports: DataFrame, stats: DataFrame) -> DataFrame:
@@ -292,44 +301,54 @@ LINE_BUCKET = 1 << 16
 
 def report_line_anomalies(lines: DataFrame, status: DataFrame, zone: str = ZONE,
                           report_bound: int | None = None) -> DataFrame:
-    """Per accepted report: blanks, exact repeats, doubled hours, late corrections, unknown types."""
+    """Per accepted report: blanks, exact repeats, doubled hours, late corrections, unknown types.
+
+    The accepted lines are parsed once into a slim table written to the shared
+    working folder; three aggregations then read it: exact repeats (with the
+    plain counts folded in), doubled hours, and late lines.
+    """
+    from solarledger.sources.storage import materialize
+
     keep = broadcast_within(accepted_ids(status), report_bound)
     raw_cols = ["report_id", "line_no", "object_no", "ts_text", "energy_type", "kwh_text", "power_text"]
-    own = lines.join(keep, "report_id", "left_semi")
-    parsed = own.withColumn("ts", meter_wall_clock(F.col("ts_text"), zone))
+    slim = materialize(
+        lines.join(keep, "report_id", "left_semi").select(*raw_cols, meter_wall_clock(F.col("ts_text"), zone).alias("ts")),
+        "line_anomalies")
     kwh_t = strip_ws(F.col("kwh_text"))
     known = F.coalesce(F.col("energy_type").isin(*ENERGY_TYPES), F.lit(False))
 
-    basic = parsed.groupBy("report_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(kwh_t.isNull() | (kwh_t == "")).alias("blank_quantities"),
-        F.count_if(~known).alias("unknown_types"),
-    )
     # Exact repeats over all seven columns; grouping treats NULL as equal to NULL.
-    repeats = (
-        own.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("__n"))
-        .groupBy("report_id").agg(F.sum(F.col("__n") - 1).alias("repeated_lines"))
+    counted = (
+        slim.groupBy(*raw_cols)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .groupBy("report_id")
+        .agg(
+            F.sum("__n").alias("lines"),
+            F.sum(F.when(kwh_t.isNull() | (kwh_t == ""), F.col("__n")).otherwise(0)).alias("blank_quantities"),
+            F.sum(F.col("__n") - 1).alias("repeated_lines"),
+            F.sum(F.when(~known, F.col("__n")).otherwise(0)).alias("unknown_types"),
+        )
     )
     doubled = (
-        parsed.groupBy("report_id", "object_no", "ts", "energy_type").agg(F.count(F.lit(1)).alias("__n"))
+        slim.groupBy("report_id", "object_no", "ts", "energy_type").agg(F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") >= 2)
         .groupBy("report_id").agg(F.count(F.lit(1)).alias("multi_line_hours"))
     )
     late = (
-        prior_max_in_group(parsed.select("report_id", "object_no", "line_no", "ts"),
+        prior_max_in_group(slim.select("report_id", "object_no", "line_no", "ts"),
                            ["report_id", "object_no"], "line_no", "ts", LINE_BUCKET, "__prior_max")
         .groupBy("report_id")
         .agg(F.count_if(F.col("ts") < F.col("__prior_max")).alias("late_lines"))
     )
-    out = basic
-    for part in (repeats, doubled, late):
-        out = out.join(part, "report_id", "left")
+    out = counted.join(doubled, "report_id", "left").join(late, "report_id", "left")
     return out.select(
-        "report_id", "lines", "blank_quantities",
-        F.coalesce(F.col("repeated_lines"), F.lit(0)).cast("bigint").alias("repeated_lines"),
+        "report_id",
+        F.col("lines").cast("bigint").alias("lines"),
+        F.col("blank_quantities").cast("bigint").alias("blank_quantities"),
+        F.col("repeated_lines").cast("bigint").alias("repeated_lines"),
         F.coalesce(F.col("multi_line_hours"), F.lit(0)).cast("bigint").alias("multi_line_hours"),
         F.coalesce(F.col("late_lines"), F.lit(0)).cast("bigint").alias("late_lines"),
-        "unknown_types",
+        F.col("unknown_types").cast("bigint").alias("unknown_types"),
     )
 
 

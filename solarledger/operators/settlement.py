@@ -38,6 +38,64 @@ def priced_readings(readings: DataFrame, series: DataFrame, series_bound: int |
     )
 
 
+def month_settlement(lines: DataFrame, series: DataFrame, series_bound: int | None, zone: str) -> DataFrame:
+    """Month statistics of raw lines together with their spot value, in one pass over the lines.
+
+    Every line is parsed once and looked up in the broadcast price series; the
+    per-(report, month) aggregate carries the validation statistics of
+    month_stats plus exact import and export values, unpriced rows, and the
+    energy and value of the rows that have both a price and a quantity.
+    Rejected reports are dropped afterwards, from this small aggregate.
+    """
+    from solarledger.operators.metering import finish_stats, parse_lines, stats_aggregates
+
+    prices = broadcast_within(series.select("ts", "price"), series_bound)
+    parsed = parse_lines(lines, zone).join(prices, "ts", "left").withColumn(
+        "value_exact", F.col("kwh") * F.col("price") * F.lit(Decimal("0.001")))
+    is_in, is_out = F.col("energy_type") == "P+", F.col("energy_type") == "P-"
+    both = F.col("price").isNotNull() & F.col("kwh").isNotNull()
+    extra = [
+        F.sum(F.when(is_in, F.col("value_exact"))).alias("v_in"),
+        F.sum(F.when(is_out, F.col("value_exact"))).alias("v_out"),
+        F.count_if((is_in | is_out) & F.col("price").isNull()).alias("unpriced_rows"),
+        F.count_if((is_in | is_out) & both).alias("valued_rows"),
+        F.sum(F.when(is_out & both, F.col("kwh"))).alias("valued_kwh_out"),
+        F.sum(F.when(is_in & both, F.col("kwh"))).alias("valued_kwh_in"),
+    ]
+    return finish_stats(parsed.groupBy("report_id", "month").agg(*stats_aggregates(), *extra))
+
+
+def settled_months(settled: DataFrame, accepted: DataFrame) -> DataFrame:
+    """monthly_values of the accepted reports, from month_settlement."""
+    return (
+        settled.where(F.col("month").isNotNull() & ((F.col("n_p_plus") + F.col("n_p_minus")) > 0))
+        .join(accepted, "report_id", "left_semi")
+        .select("report_id", "month", "v_in", "v_out", "unpriced_rows")
+    )
+
+
+def capture_prices_from_settlement(settled: DataFrame, accepted: DataFrame) -> DataFrame:
+    """export_capture_price from month_settlement: months with at least one priced quantity."""
+    sums = (
+        settled.where(F.col("valued_rows") > 0).join(accepted, "report_id", "left_semi")
+        .select(
+            "report_id", "month",
+            F.coalesce(F.col("valued_kwh_out"), F.lit(0)).cast("double").alias("export_kwh"),
+            F.coalesce(F.col("v_out"), F.lit(0)).cast("double").alias("export_eur"),
+            F.coalesce(F.col("valued_kwh_in"), F.lit(0)).cast("double").alias("import_kwh"),
+            F.coalesce(F.col("v_in"), F.lit(0)).cast("double").alias("import_eur"),
+        )
+    )
+
+    def price(eur: str, kwh: str):
+        return F.when(F.col(kwh) != 0, F.col(eur) / F.col(kwh) * F.lit(1000.0))
+
+    return sums.select(
+        "report_id", "month", "export_kwh", "export_eur", price("export_eur", "export_kwh").alias("export_price"),
+        "import_kwh", "import_eur", price("import_eur", "import_kwh").alias("import_price"),
+    )
+
+
 def hourly_values(priced: DataFrame) -> DataFrame:
     return priced.select("report_id", "line_no", "ts", "energy_type", "kwh", "price",
                          F.col("value_exact").cast("double").alias("value_eur"))

@@ -57,3 +57,15 @@ def write_once(spark: SparkSession, df: DataFrame, path: str, schema: str,
     if not is_complete(spark, path):
         write_table(df, path, partition_by, sort_within)
     return read_table(spark, path, schema)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` as Parquet under a fresh folder of the shared working folder and read it back.
+
+    Used for intermediates that several later steps read: they are computed once,
+    survive the loss of executors, and cut the lineage of what follows.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

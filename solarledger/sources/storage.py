@@ -1,4 +1,12 @@
-"""Stored tables: versioned Parquet folders under a shared working folder."""
+"""Stored tables: Parquet folders under a shared working folder, written once and committed.
+
+Every write goes to a new attempt folder (``<table>/attempt=<id>``, or
+``<table>/batch=<key>/attempt=<id>`` for tables kept in parts) and is then
+recorded in the table's append-only commit log ``<table>/_commits``.  Readers
+see only the first committed attempt of each table or part.  Nothing is ever
+deleted or overwritten: an attempt cut short by a failure is simply never
+committed, so a rerun or a resumed run stores no row twice.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +14,9 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COMMIT_SCHEMA = "key STRING, attempt STRING, committed_at TIMESTAMP"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -23,42 +34,94 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/solarledger/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a table folder was fully written (its commit marker exists)."""
+def _commits(spark: SparkSession, table: str) -> DataFrame:
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{table}/_commits")
+    except AnalysisException:
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+
+
+def commit_attempt(spark: SparkSession, table: str, key: str, attempt: str) -> None:
+    (spark.createDataFrame([(key, attempt)], "key STRING, attempt STRING")
+     .withColumn("committed_at", F.current_timestamp())
+     .write.mode("append").parquet(f"{table}/_commits"))
+
+
+def committed_folder(spark: SparkSession, table: str, key: str | None = None) -> str | None:
+    """Folder of the first committed attempt of `table` (or of its part `key`), or None."""
+    row = (_commits(spark, table).where(F.col("key") == F.lit(key or ""))
+           .orderBy("committed_at", "attempt").first())
+    if row is None:
+        return None
+    if key is None:
+        return f"{table}/attempt={row.attempt}"
+    return f"{table}/batch={key}/attempt={row.attempt}"
+
+
+def is_complete(spark: SparkSession, table: str) -> bool:
+    return committed_folder(spark, table) is not None
+
+
+def write_once(spark: SparkSession, df: DataFrame, table: str, schema: str,
+               partition_by: list[str] | None = None, sort_within: list[str] | None = None) -> DataFrame:
+    """Store `df` as `table` unless it is already committed; return the stored table."""
+    folder = committed_folder(spark, table)
+    if folder is None:
+        attempt = uuid.uuid4().hex[:12]
+        folder = f"{table}/attempt={attempt}"
+        if sort_within:
+            df = df.sortWithinPartitions(*sort_within)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(folder)
+        commit_attempt(spark, table, "", attempt)
+    return spark.read.schema(schema).parquet(folder)
+
+
+def read_stored(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The committed version of a table written by write_once."""
+    folder = committed_folder(spark, table)
+    if folder is None:
+        raise FileNotFoundError(f"no committed table at {table}")
+    return spark.read.schema(schema).parquet(folder)
+
+
+def write_part(spark: SparkSession, df: DataFrame, table: str, key: str) -> str:
+    """Store `df` as part `key` of `table` unless that part is already committed; return its folder."""
+    folder = committed_folder(spark, table, key)
+    if folder is None:
+        attempt = uuid.uuid4().hex[:12]
+        folder = f"{table}/batch={key}/attempt={attempt}"
+        df.write.mode("errorifexists").parquet(folder)
+        commit_attempt(spark, table, key, attempt)
+    return folder
+
+
+def read_parts(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """All committed parts of `table`, with their key as column `batch`; empty when none exist."""
+    full = f"{schema}, batch STRING"
     try:
-        spark.read.format("text").load(f"{path}/_SUCCESS").schema
-        return True
+        parts = spark.read.schema(f"{full}, attempt STRING").parquet(table)
     except AnalysisException:
-        return False
+        return spark.createDataFrame([], full)
+    first = (_commits(spark, table).groupBy("key")
+             .agg(F.min_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
+             .withColumnRenamed("key", "batch"))
+    return parts.join(first, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None) -> None:
-    """Write `df` as a complete Parquet table at `path`, replacing any earlier attempt."""
+    """Write `df` as a new Parquet table at `path`, which must not exist yet."""
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
-
-
-def write_once(spark: SparkSession, df: DataFrame, path: str, schema: str,
-               partition_by: list[str] | None = None, sort_within: list[str] | None = None) -> DataFrame:
-    """Write `df` unless a complete table is already at `path`; return the stored table.
-
-    A rerun or a resumed run therefore keeps the table already committed and never
-    writes a row twice.
-    """
-    if not is_complete(spark, path):
-        write_table(df, path, partition_by, sort_within)
-    return read_table(spark, path, schema)
-
-
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write `df` as Parquet under a fresh folder of the shared working folder and read it back.
 
@@ -67,5 +130,5 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, label)
-    df.write.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

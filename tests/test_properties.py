@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from solarledger import jobs
 from solarledger.functions.rounding import r2
 from solarledger.operators import billing, spot
+from solarledger.sources.storage import read_stored
+from solarledger.tables import STORED_SCHEMAS
 from tests.compare import normalized
 from tests.conftest import sf_dir, write_tables
 
@@ -107,24 +109,26 @@ def test_delete_leaves_no_orphans(spark, tmp_path):
     gone = {r.report_id for r in spark.read.parquet(f"{base}/report_deletions.parquet").collect()}
     assert not gone & {r.report_id for r in kept.collect()}
     for name in ("readings", "monthly", "report_tariffs"):
-        ids = {r.report_id for r in spark.read.parquet(str(out / name)).select("report_id").distinct().collect()}
+        stored = read_stored(spark, str(out / name), STORED_SCHEMAS[name])
+        ids = {r.report_id for r in stored.select("report_id").distinct().collect()}
         assert not ids & gone
         assert ids <= {r.report_id for r in kept.collect()}
 
 
 def test_ingest_rerun_and_resume_store_the_same_tables(spark, tmp_path):
     from solarledger.batch import Batch
-    from solarledger.plans.ingest import ingest_batch
+    from solarledger.plans.ingest import QUARANTINE_SCHEMA, ingest_batch
 
     base = sf_dir("odd")
     out = tmp_path / "ingest"
     first = ingest_batch(Batch(spark, base), str(out))
     summary = normalized(first.collect())
-    before = {n: normalized(spark.read.parquet(str(out / n)).collect())
-              for n in ("readings", "monthly", "report_tariffs", "reports", "quarantine")}
+    schemas = {**STORED_SCHEMAS, "quarantine": QUARANTINE_SCHEMA}
+    names = ("readings", "monthly", "report_tariffs", "reports", "quarantine")
+    before = {n: normalized(read_stored(spark, str(out / n), schemas[n]).collect()) for n in names}
     again = ingest_batch(Batch(spark, base), str(out))
     assert normalized(again.collect()) == summary
     for n, rows in before.items():
-        assert normalized(spark.read.parquet(str(out / n)).collect()) == rows
+        assert normalized(read_stored(spark, str(out / n), schemas[n]).collect()) == rows
     accepted = {r.report_id for r in first.where("accepted").collect()}
-    assert {r.report_id for r in spark.read.parquet(str(out / "reports")).collect()} == accepted
+    assert {r.report_id for r in read_stored(spark, str(out / "reports"), STORED_SCHEMAS["reports"]).collect()} == accepted

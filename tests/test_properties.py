@@ -132,3 +132,15 @@ def test_ingest_rerun_and_resume_store_the_same_tables(spark, tmp_path):
         assert normalized(read_stored(spark, str(out / n), schemas[n]).collect()) == rows
     accepted = {r.report_id for r in first.where("accepted").collect()}
     assert {r.report_id for r in read_stored(spark, str(out / "reports"), STORED_SCHEMAS["reports"]).collect()} == accepted
+
+
+def test_select_reports_by_list_or_frame(spark):
+    from solarledger.operators.reports import select_reports
+
+    base = sf_dir("odd")
+    monthly = jobs.monthly_energy(spark, base)
+    ids = sorted({r.report_id for r in monthly.collect()})[:2]
+    by_list = select_reports(monthly, ids)
+    by_frame = select_reports(monthly, spark.createDataFrame([(i,) for i in ids + ids], "report_id BIGINT"))
+    assert normalized(by_list.collect()) == normalized(by_frame.collect())
+    assert {r.report_id for r in by_list.collect()} == set(ids)

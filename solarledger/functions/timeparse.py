@@ -13,8 +13,10 @@ METER_STAMP = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2}))?(Z|[+-]\d{2
 # Price stamps: yyyy-MM-dd HH:mm:ss with no zone.
 PRICE_STAMP = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
-# A date-time that ends in a zone designator (Z, an offset, or a zone name).
+# Text that ends in a zone designator: Z or an offset +HH:mm anywhere, or, after a
+# date-time, a short offset (+HH, +HHmm) or a zone name.
 ZONED_STAMP = (
+    r"(Z|[+-]\d{2}:\d{2})$|"
     r"(?i)^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*"
     r"(z|[+-]\d{2}(:?\d{2})?|utc|gmt|[a-z]+/[a-z_]+)$"
 )

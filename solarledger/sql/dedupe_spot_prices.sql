@@ -7,7 +7,7 @@ spot_read AS (
         CASE WHEN regexp_matches(d_t, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$')
              THEN try_strptime(d_t, '%Y-%m-%d %H:%M:%S') END AS ts0,
         CASE WHEN regexp_matches(p_t, '^-?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(p_t AS DECIMAL(12,4)) END AS price0,
-        coalesce(regexp_matches(d_t, '(?i)^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(z|[+-]\d{2}(:?\d{2})?|utc|gmt|[a-z]+/[a-z_]+)$'), false) AS zoned
+        coalesce(regexp_matches(d_t, '(Z|[+-]\d{2}:\d{2})$') OR regexp_matches(d_t, '(?i)^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(z|[+-]\d{2}(:?\d{2})?|utc|gmt|[a-z]+/[a-z_]+)$'), false) AS zoned
     FROM spot_lines
 ),
 spot_checked AS (

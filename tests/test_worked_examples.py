@@ -313,3 +313,17 @@ def test_f7_deletes_detaches_and_listing(spark, tmp_path):
     assert {r.owner_id for r in jobs.detach_closed_owners(spark, folder).collect()} == {None}
     listing = {r.report_id: (r.position, r.page, r.num_pages) for r in jobs.list_reports(spark, folder).collect()}
     assert listing == {5: (1, 1, 2), 4: (2, 1, 2), 3: (3, 1, 2), 2: (4, 1, 2), 1: (5, 2, 2)}
+
+
+def test_price_line_reasons(spark, tmp_path):
+    t0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    texts = [("2023-10-29 03:00:00", "50"), ("2023-10-29T03:00+02:00", "50"), ("junk+03:00", "50"),
+             ("2023-10-29 04:00:00Z", "1"), ("2023-10-29", "1"), (" 2023-10-29 05:00:00 ", " -1.5 "),
+             ("2023-02-30 05:00:00", "1"), ("2023-10-29 06:00:00", "n/a"), ("2023-10-29 07:00:00", ""),
+             ("2023-10-29 08:00:00", "1,5"), (None, "1")]
+    folder = write_tables(spark, tmp_path, {"price_files": price_rows("spot/r.csv", texts, t0)})
+    got = {r.line_no: (r.reason, r.valid) for r in jobs.read_spot_files(spark, folder).collect()}
+    assert got == {1: (None, True), 2: ("offset", False), 3: ("offset", False), 4: ("offset", False),
+                   5: ("bad_timestamp", False), 6: (None, True), 7: ("bad_timestamp", False),
+                   8: ("bad_price", False), 9: ("bad_price", False), 10: ("bad_price", False),
+                   11: ("bad_timestamp", False)}

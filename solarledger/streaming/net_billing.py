@@ -6,7 +6,8 @@ applies them in a fixed order:
 
 1. catalogue rows are appended;
 2. price lines add the hours the price store lacks (a stored price never changes);
-3. meter lines add per-month statistics and per-hour import/export energy;
+3. meter lines are parsed once into per-hour energy (all types), from which the
+   per-month statistics are re-aggregated;
 4. value deltas are stored: the batch's new hours of energy at all stored
    prices, plus the earlier hours of energy at the prices that just arrived.
 
@@ -22,14 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarledger import ZONE
+from solarledger.functions.joins import spread
+from solarledger.functions.timeparse import month_start
 from solarledger.operators import metering, settlement
+from solarledger.operators.metering import KWH_UNITS
 from solarledger.plans.spot_store import load_price_batch, stored_series
 from solarledger.streaming.common import batch_key, read_parts, run_until_caught_up, start_foreach, stream_table, \
     write_batch
 from solarledger.streaming.meter_ingest import STATS_SCHEMA
 from solarledger.tables import INPUT_SCHEMAS
 
-HOURLY_SCHEMA = "report_id BIGINT, ts TIMESTAMP_NTZ, energy_type STRING, kwh DECIMAL(24,4), rows BIGINT"
+HOURLY_SCHEMA = "report_id BIGINT, ts TIMESTAMP_NTZ, energy_type STRING, rows BIGINT, bad_num BIGINT, units BIGINT"
 VALUES_SCHEMA = "report_id BIGINT, month DATE, v_in DECIMAL(38,12), v_out DECIMAL(38,12), priced_rows BIGINT"
 
 _LINE = ["report_id", "line_no", "object_no", "ts_text", "energy_type", "kwh_text", "power_text"]
@@ -38,9 +42,14 @@ _PRICE = ["file_path", "loaded_at", "line_no", "date_text", "price_text"]
 
 
 def _value(hourly: DataFrame, prices: DataFrame) -> DataFrame:
+    """Exact import and export value of hourly energy at the given prices, per report and month."""
     is_in, is_out = F.col("energy_type") == "P+", F.col("energy_type") == "P-"
-    valued = hourly.join(prices.select("ts", "price"), "ts", "inner").withColumn(
-        "v", F.col("kwh") * F.col("price") * F.lit(0.001).cast("decimal(4,3)"))
+    kwh = F.col("units").cast("decimal(38,4)") / F.lit(KWH_UNITS)
+    valued = (
+        hourly.where(F.col("energy_type").isin("P+", "P-") & F.col("ts").isNotNull())
+        .join(prices.select("ts", "price"), "ts", "inner")
+        .withColumn("v", kwh * F.col("price") * F.lit(0.001).cast("decimal(4,3)"))
+    )
     return valued.groupBy("report_id", F.trunc(F.to_date("ts"), "month").alias("month")).agg(
         F.sum(F.when(is_in, F.col("v"))).cast("decimal(38,12)").alias("v_in"),
         F.sum(F.when(is_out, F.col("v"))).cast("decimal(38,12)").alias("v_out"),
@@ -48,25 +57,51 @@ def _value(hourly: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def hourly_energy(lines: DataFrame, zone: str) -> DataFrame:
+    """Per (report, wall-clock hour, energy type): line count, malformed numbers and kWh units.
+
+    Lines are parsed once; a NULL hour collects lines whose stamp does not parse.
+    """
+    parsed = metering.parse_lines(lines, zone)
+    units = (F.col("kwh") * F.lit(KWH_UNITS)).cast("bigint")
+    return parsed.groupBy("report_id", "ts", "energy_type").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~F.col("number_ok")).alias("bad_num"),
+        F.sum(units).alias("units"),
+    )
+
+
+def stats_from_hourly(hourly: DataFrame) -> DataFrame:
+    """The month statistics of month_stats, re-aggregated from hourly_energy."""
+    aggs = [
+        F.sum("rows").alias("lines"),
+        F.sum(F.when(F.col("ts").isNull(), F.col("rows")).otherwise(0)).alias("bad_ts"),
+        F.sum("bad_num").alias("bad_num"),
+        F.min("ts").alias("min_ts"),
+        F.max("ts").alias("max_ts"),
+    ]
+    for t, suffix in metering.TYPE_SUFFIX.items():
+        is_t = F.col("energy_type") == F.lit(t)
+        aggs.append(F.sum(F.when(is_t, F.col("rows")).otherwise(0)).alias(f"n_{suffix}"))
+        aggs.append(F.sum(F.when(is_t, F.col("units"))).alias(f"u_{suffix}"))
+    return metering.finish_stats(hourly.groupBy("report_id", month_start(F.col("ts")).alias("month")).agg(*aggs))
+
+
 def process_batch(spark: SparkSession, df: DataFrame, batch_id: int, work_dir: str, zone: str) -> None:
     key = batch_key(batch_id)
-    df.persist()
+    df = spread(df).persist()
     try:
         write_batch(df.where(F.col("kind") == "report").select(*_REPORT), f"{work_dir}/catalogue", batch_id)
         new_hours = load_price_batch(spark, df.where(F.col("kind") == "price").select(*_PRICE),
                                      f"{work_dir}/prices", key)
         lines = df.where(F.col("kind") == "line").select(*_LINE)
-        write_batch(metering.month_stats(lines, zone), f"{work_dir}/stats", batch_id)
-        hourly = (
-            settlement.active_energy(metering.parse_lines(lines, zone))
-            .groupBy("report_id", "ts", "energy_type")
-            .agg(F.sum("kwh").alias("kwh"), F.count(F.lit(1)).alias("rows"))
-        )
-        write_batch(hourly, f"{work_dir}/hourly", batch_id)
-        this_hourly = spark.read.schema(HOURLY_SCHEMA).parquet(f"{work_dir}/hourly/batch={key}")
-        earlier_hourly = read_parts(spark, f"{work_dir}/hourly", HOURLY_SCHEMA).where(F.col("batch") < key)
+        write_batch(hourly_energy(lines, zone), f"{work_dir}/hourly", batch_id)
+        parts = read_parts(spark, f"{work_dir}/hourly", HOURLY_SCHEMA)
+        this_hourly = parts.where(F.col("batch") == key).drop("batch")
+        write_batch(stats_from_hourly(this_hourly), f"{work_dir}/stats", batch_id)
+        earlier_hourly = parts.where(F.col("batch") < key).drop("batch")
         all_prices = stored_series(spark, f"{work_dir}/prices")
-        deltas = _value(this_hourly, all_prices).unionByName(_value(earlier_hourly.drop("batch"), new_hours))
+        deltas = _value(this_hourly, all_prices).unionByName(_value(earlier_hourly, new_hours))
         write_batch(deltas, f"{work_dir}/values", batch_id)
     finally:
         df.unpersist()

@@ -21,12 +21,14 @@ def broadcast_within(df: DataFrame, row_bound: int | None, limit: int = BROADCAS
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Redistribute a batch scan that yields fewer tasks than the cluster has cores.
+    """Redistribute rows about to be parsed when they arrive in fewer tasks than the cluster has cores.
 
     A few large Parquet row groups would otherwise keep most cores idle during
-    the per-line parsing.  A scan that already has enough splits (any large
-    input) is returned unchanged, so no shuffle is added at scale.
+    per-line parsing.  Input that already has enough splits (any large input),
+    and streaming input, is returned unchanged, so no shuffle is added at scale.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solarledger import ENERGY_TYPES, ZONE
-from solarledger.functions.joins import broadcast_within
+from solarledger.functions.joins import broadcast_within, spread
 from solarledger.functions.ranking import prior_max_in_group
 from solarledger.functions.rounding import whole_kwh
 from solarledger.functions.text import is_plain_decimal, strip_ws
@@ -38,6 +38,7 @@ REPORT_REASONS = ("empty", "bad_timestamp", "bad_number", "missing_energy_type")
 
 def parse_lines(lines: DataFrame, zone: str = ZONE) -> DataFrame:
     """Add typed columns to raw meter lines: ts, kwh, power_kw, month and validity flags."""
+    lines = spread(lines)
     kwh_t = strip_ws(F.col("kwh_text"))
     power_t = strip_ws(F.col("power_text"))
     ts = meter_wall_clock(F.col("ts_text"), zone)
@@ -312,7 +313,8 @@ def report_line_anomalies(lines: DataFrame, status: DataFrame, zone: str = ZONE,
     keep = broadcast_within(accepted_ids(status), report_bound)
     raw_cols = ["report_id", "line_no", "object_no", "ts_text", "energy_type", "kwh_text", "power_text"]
     slim = materialize(
-        lines.join(keep, "report_id", "left_semi").select(*raw_cols, meter_wall_clock(F.col("ts_text"), zone).alias("ts")),
+        spread(lines.join(keep, "report_id", "left_semi")).select(
+            *raw_cols, meter_wall_clock(F.col("ts_text"), zone).alias("ts")),
         "line_anomalies")
     kwh_t = strip_ws(F.col("kwh_text"))
     known = F.coalesce(F.col("energy_type").isin(*ENERGY_TYPES), F.lit(False))

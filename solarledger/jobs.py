@@ -14,7 +14,7 @@ from solarledger.batch import Batch
 from solarledger.functions.joins import broadcast_within
 from solarledger.operators import billing, metering, reports, settlement, spot, tariffs
 from solarledger.operators.estimate import estimate_missing_generation as _estimate
-from solarledger.sources.storage import new_run_dir
+from solarledger.sources.storage import materialize, new_run_dir
 
 # ---------------------------------------------------------------------------
 # Reports and readings
@@ -52,7 +52,12 @@ def fleet_monthly_energy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repeated_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Batch(spark, base_dir)
-    return reports.repeated_uploads(b.readings, b.inputs.meter_reports, b.accepted)
+    stats = metering.month_stats(b.inputs.meter_lines, b.zone, fingerprint=True)
+    stats = materialize(stats, "fingerprinted_stats")
+    accepted = metering.accepted_ids(metering.report_status(b.inputs.meter_reports, stats))
+    prints = stats.where(F.col("month").isNotNull()).select(
+        "report_id", F.col("lines").alias("n"), *metering.FINGERPRINT)
+    return reports.repeated_uploads(prints, b.inputs.meter_reports, accepted)
 
 
 def partial_months(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,7 +72,7 @@ def uncatalogued_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_line_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     b = Batch(spark, base_dir)
-    return metering.report_line_anomalies(b.inputs.meter_lines, b.status, b.zone, b.report_bound)
+    return metering.report_line_anomalies(b.inputs.meter_lines, b.inputs.meter_reports, b.zone)
 
 
 def approx_hourly_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -36,12 +36,15 @@ STATS_COLUMNS = (
 REPORT_REASONS = ("empty", "bad_timestamp", "bad_number", "missing_energy_type")
 
 
-def parse_lines(lines: DataFrame, zone: str = ZONE) -> DataFrame:
-    """Add typed columns to raw meter lines: ts, kwh, power_kw, month and validity flags."""
-    lines = spread(lines)
+def parse_lines(lines: DataFrame, zone: str = ZONE, has_ts: bool = False) -> DataFrame:
+    """Add typed columns to raw meter lines: ts, kwh, power_kw, month and validity flags.
+
+    With `has_ts` the lines already carry their parsed `ts` column.
+    """
+    lines = lines if has_ts else spread(lines)
     kwh_t = strip_ws(F.col("kwh_text"))
     power_t = strip_ws(F.col("power_text"))
-    ts = meter_wall_clock(F.col("ts_text"), zone)
+    ts = F.col("ts") if has_ts else meter_wall_clock(F.col("ts_text"), zone)
     kwh_ok = kwh_t.isNull() | (kwh_t == "") | is_plain_decimal(kwh_t)
     power_ok = F.coalesce(is_plain_decimal(power_t), F.lit(False))
     return (
@@ -73,6 +76,31 @@ def stats_aggregates() -> list[Column]:
     return aggs
 
 
+def reading_hashes() -> list[Column]:
+    """Four independent 32-bit hashes of a reading's (ts, energy_type, kwh, power_kw), as BIGINT.
+
+    Their sums over a report, with its row count, fingerprint the multiset of its
+    readings: order-free and mergeable across months and tasks, and exact as
+    BIGINT sums for up to two billion readings per report.
+    """
+    row = [
+        F.coalesce(F.col("ts").cast("string"), F.lit("\u0000")),
+        F.coalesce(F.col("energy_type"), F.lit("\u0000")),
+        F.coalesce(F.col("kwh").cast("string"), F.lit("\u0000")),
+        F.coalesce(F.col("power_kw").cast("string"), F.lit("\u0000")),
+    ]
+    mask = F.lit(0xFFFFFFFF).cast("bigint")
+    out = []
+    for i, salt in enumerate(("first", "second")):
+        h = F.xxhash64(F.lit(salt), *row)
+        out.append((h.bitwiseAND(mask)).alias(f"h{2 * i + 1}"))
+        out.append((F.shiftrightunsigned(h, 32)).alias(f"h{2 * i + 2}"))
+    return out
+
+
+FINGERPRINT = ("h1", "h2", "h3", "h4")
+
+
 def finish_stats(grouped: DataFrame) -> DataFrame:
     """Turn the kWh unit sums of `stats_aggregates` back into exact decimals; keep any extra columns."""
     exact = [(F.col(f"u_{s}").cast("decimal(24,4)") / F.lit(KWH_UNITS)).cast("decimal(24,4)").alias(f"kwh_{s}")
@@ -82,13 +110,19 @@ def finish_stats(grouped: DataFrame) -> DataFrame:
         *STATS_COLUMNS, *extra)
 
 
-def month_stats(lines: DataFrame, zone: str = ZONE) -> DataFrame:
+def month_stats(lines: DataFrame, zone: str = ZONE, fingerprint: bool = False, has_ts: bool = False) -> DataFrame:
     """One row per (report_id, local month) of raw lines with counts, flags and exact sums.
 
     Lines whose timestamp does not parse fall into a NULL month.  This single
-    aggregate drives both report validation and the monthly totals.
+    aggregate drives both report validation and the monthly totals.  With
+    `fingerprint` it also sums the reading hashes (columns h1-h4).
     """
-    return finish_stats(parse_lines(lines, zone).groupBy("report_id", "month").agg(*stats_aggregates()))
+    parsed = parse_lines(lines, zone, has_ts)
+    extra = []
+    if fingerprint:
+        parsed = parsed.select("*", *reading_hashes())
+        extra = [F.sum(h).alias(h) for h in FINGERPRINT]
+    return finish_stats(parsed.groupBy("report_id", "month").agg(*stats_aggregates(), *extra))
 
 
 def report_status(reports: DataFrame, stats: DataFrame) -> DataFrame:
@@ -300,22 +334,20 @@ def partial_months(monthly: DataFrame, readings: DataFrame, zone: str = ZONE) ->
 LINE_BUCKET = 1 << 16
 
 
-def report_line_anomalies(lines: DataFrame, status: DataFrame, zone: str = ZONE,
-                          report_bound: int | None = None) -> DataFrame:
+def report_line_anomalies(lines: DataFrame, reports: DataFrame, zone: str = ZONE) -> DataFrame:
     """Per accepted report: blanks, exact repeats, doubled hours, late corrections, unknown types.
 
-    The accepted lines are parsed once into a slim table written to the shared
-    working folder; three aggregations then read it: exact repeats (with the
-    plain counts folded in), doubled hours, and late lines.
+    All lines are parsed once into a slim table written to the shared working
+    folder.  Report validation and three aggregations read it: exact repeats
+    (with the plain counts folded in), doubled hours and late lines; reports
+    that are not accepted are dropped from the small per-report results.
     """
     from solarledger.sources.storage import materialize
 
-    keep = broadcast_within(accepted_ids(status), report_bound)
     raw_cols = ["report_id", "line_no", "object_no", "ts_text", "energy_type", "kwh_text", "power_text"]
-    slim = materialize(
-        spread(lines.join(keep, "report_id", "left_semi")).select(
-            *raw_cols, meter_wall_clock(F.col("ts_text"), zone).alias("ts")),
-        "line_anomalies")
+    slim = materialize(spread(lines).select(*raw_cols, meter_wall_clock(F.col("ts_text"), zone).alias("ts")),
+                       "line_anomalies")
+    accepted = accepted_ids(report_status(reports, month_stats(slim, zone, has_ts=True)))
     kwh_t = strip_ws(F.col("kwh_text"))
     known = F.coalesce(F.col("energy_type").isin(*ENERGY_TYPES), F.lit(False))
 
@@ -342,7 +374,8 @@ def report_line_anomalies(lines: DataFrame, status: DataFrame, zone: str = ZONE,
         .groupBy("report_id")
         .agg(F.count_if(F.col("ts") < F.col("__prior_max")).alias("late_lines"))
     )
-    out = counted.join(doubled, "report_id", "left").join(late, "report_id", "left")
+    out = (counted.join(accepted, "report_id", "left_semi")
+           .join(doubled, "report_id", "left").join(late, "report_id", "left"))
     return out.select(
         "report_id",
         F.col("lines").cast("bigint").alias("lines"),

@@ -19,6 +19,8 @@ the values.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,11 +46,15 @@ _PRICE = ["file_path", "loaded_at", "line_no", "date_text", "price_text"]
 def _value(hourly: DataFrame, prices: DataFrame) -> DataFrame:
     """Exact import and export value of hourly energy at the given prices, per report and month."""
     is_in, is_out = F.col("energy_type") == "P+", F.col("energy_type") == "P-"
-    kwh = F.col("units").cast("decimal(38,4)") / F.lit(KWH_UNITS)
+    # Narrow exact factors keep the product within 38 digits at full scale (11 decimals):
+    # kWh as DECIMAL(21,4) times EUR per kWh as DECIMAL(16,7).  A wider operand would make
+    # Spark drop decimals from the product.
+    kwh = F.col("units").cast("decimal(16,0)") * F.lit(Decimal("0.0001"))
+    per_kwh = F.col("price") * F.lit(Decimal("0.001"))
     valued = (
         hourly.where(F.col("energy_type").isin("P+", "P-") & F.col("ts").isNotNull())
         .join(prices.select("ts", "price"), "ts", "inner")
-        .withColumn("v", kwh * F.col("price") * F.lit(0.001).cast("decimal(4,3)"))
+        .withColumn("v", kwh * per_kwh)
     )
     return valued.groupBy("report_id", F.trunc(F.to_date("ts"), "month").alias("month")).agg(
         F.sum(F.when(is_in, F.col("v"))).cast("decimal(38,12)").alias("v_in"),

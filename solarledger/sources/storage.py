@@ -87,13 +87,17 @@ def read_stored(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder)
 
 
-def write_part(spark: SparkSession, df: DataFrame, table: str, key: str) -> str:
+def write_part(spark: SparkSession, df: DataFrame, table: str, key: str,
+               partition_by: list[str] | None = None) -> str:
     """Store `df` as part `key` of `table` unless that part is already committed; return its folder."""
     folder = committed_folder(spark, table, key)
     if folder is None:
         attempt = uuid.uuid4().hex[:12]
         folder = f"{table}/batch={key}/attempt={attempt}"
-        df.write.mode("errorifexists").parquet(folder)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(folder)
         commit_attempt(spark, table, key, attempt)
     return folder
 

@@ -7,7 +7,8 @@ applies them in a fixed order:
 1. catalogue rows are appended;
 2. price lines add the hours the price store lacks (a stored price never changes);
 3. meter lines are parsed once into per-hour energy (all types), from which the
-   per-month statistics are re-aggregated;
+   per-month statistics are re-aggregated; the hourly parts are partitioned by
+   month, so revaluing earlier hours reads only the months of the new prices;
 4. value deltas are stored: the batch's new hours of energy at all stored
    prices, plus the earlier hours of energy at the prices that just arrived.
 
@@ -35,7 +36,8 @@ from solarledger.streaming.common import batch_key, read_parts, run_until_caught
 from solarledger.streaming.meter_ingest import STATS_SCHEMA
 from solarledger.tables import INPUT_SCHEMAS
 
-HOURLY_SCHEMA = "report_id BIGINT, ts TIMESTAMP_NTZ, energy_type STRING, rows BIGINT, bad_num BIGINT, units BIGINT"
+HOURLY_SCHEMA = ("report_id BIGINT, ts TIMESTAMP_NTZ, energy_type STRING, rows BIGINT, bad_num BIGINT, units BIGINT, "
+                 "month DATE")
 VALUES_SCHEMA = "report_id BIGINT, month DATE, v_in DECIMAL(38,12), v_out DECIMAL(38,12), priced_rows BIGINT"
 
 _LINE = ["report_id", "line_no", "object_no", "ts_text", "energy_type", "kwh_text", "power_text"]
@@ -51,12 +53,15 @@ def _value(hourly: DataFrame, prices: DataFrame) -> DataFrame:
     # Spark drop decimals from the product.
     kwh = F.col("units").cast("decimal(16,0)") * F.lit(Decimal("0.0001"))
     per_kwh = F.col("price") * F.lit(Decimal("0.001"))
+    # Joining on the month as well lets a month-partitioned hourly table be pruned to
+    # the months the prices fall in.
+    keyed = prices.select("ts", "price").withColumn("month", month_start(F.col("ts")))
     valued = (
         hourly.where(F.col("energy_type").isin("P+", "P-") & F.col("ts").isNotNull())
-        .join(prices.select("ts", "price"), "ts", "inner")
+        .join(keyed, ["month", "ts"], "inner")
         .withColumn("v", kwh * per_kwh)
     )
-    return valued.groupBy("report_id", F.trunc(F.to_date("ts"), "month").alias("month")).agg(
+    return valued.groupBy("report_id", "month").agg(
         F.sum(F.when(is_in, F.col("v"))).cast("decimal(38,12)").alias("v_in"),
         F.sum(F.when(is_out, F.col("v"))).cast("decimal(38,12)").alias("v_out"),
         F.sum("rows").alias("priced_rows"),
@@ -74,7 +79,7 @@ def hourly_energy(lines: DataFrame, zone: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~F.col("number_ok")).alias("bad_num"),
         F.sum(units).alias("units"),
-    )
+    ).withColumn("month", month_start(F.col("ts")))
 
 
 def stats_from_hourly(hourly: DataFrame) -> DataFrame:
@@ -90,7 +95,7 @@ def stats_from_hourly(hourly: DataFrame) -> DataFrame:
         is_t = F.col("energy_type") == F.lit(t)
         aggs.append(F.sum(F.when(is_t, F.col("rows")).otherwise(0)).alias(f"n_{suffix}"))
         aggs.append(F.sum(F.when(is_t, F.col("units"))).alias(f"u_{suffix}"))
-    return metering.finish_stats(hourly.groupBy("report_id", month_start(F.col("ts")).alias("month")).agg(*aggs))
+    return metering.finish_stats(hourly.groupBy("report_id", "month").agg(*aggs))
 
 
 def process_batch(spark: SparkSession, df: DataFrame, batch_id: int, work_dir: str, zone: str) -> None:
@@ -101,13 +106,18 @@ def process_batch(spark: SparkSession, df: DataFrame, batch_id: int, work_dir: s
         new_hours = load_price_batch(spark, df.where(F.col("kind") == "price").select(*_PRICE),
                                      f"{work_dir}/prices", key)
         lines = df.where(F.col("kind") == "line").select(*_LINE)
-        write_batch(hourly_energy(lines, zone), f"{work_dir}/hourly", batch_id)
+        write_batch(hourly_energy(lines, zone), f"{work_dir}/hourly", batch_id, partition_by=["month"])
         parts = read_parts(spark, f"{work_dir}/hourly", HOURLY_SCHEMA)
         this_hourly = parts.where(F.col("batch") == key).drop("batch")
         write_batch(stats_from_hourly(this_hourly), f"{work_dir}/stats", batch_id)
-        earlier_hourly = parts.where(F.col("batch") < key).drop("batch")
         all_prices = stored_series(spark, f"{work_dir}/prices")
-        deltas = _value(this_hourly, all_prices).unionByName(_value(earlier_hourly, new_hours))
+        deltas = _value(this_hourly, all_prices)
+        # The months of the newly stored prices are few (bounded by the period the price
+        # files cover), so they prune the month partitions of the earlier hourly parts.
+        new_months = [r.month for r in new_hours.select(month_start(F.col("ts")).alias("month")).distinct().collect()]
+        if new_months:
+            earlier_hourly = parts.where((F.col("batch") < key) & F.col("month").isin(new_months)).drop("batch")
+            deltas = deltas.unionByName(_value(earlier_hourly, new_hours))
         write_batch(deltas, f"{work_dir}/values", batch_id)
     finally:
         df.unpersist()

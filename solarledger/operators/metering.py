@@ -36,12 +36,14 @@ STATS_COLUMNS = (
 REPORT_REASONS = ("empty", "bad_timestamp", "bad_number", "missing_energy_type")
 
 
-def parse_lines(lines: DataFrame, zone: str = ZONE, has_ts: bool = False) -> DataFrame:
+def parse_lines(lines: DataFrame, zone: str = ZONE, has_ts: bool = False, spread_input: bool = True) -> DataFrame:
     """Add typed columns to raw meter lines: ts, kwh, power_kw, month and validity flags.
 
-    With `has_ts` the lines already carry their parsed `ts` column.
+    With `has_ts` the lines already carry their parsed `ts` column.  Unless
+    `spread_input` is false, raw lines that arrive in too few tasks are spread
+    over all cores first (see functions.joins.spread).
     """
-    lines = lines if has_ts else spread(lines)
+    lines = spread(lines) if spread_input and not has_ts else lines
     kwh_t = strip_ws(F.col("kwh_text"))
     power_t = strip_ws(F.col("power_text"))
     ts = F.col("ts") if has_ts else meter_wall_clock(F.col("ts_text"), zone)
@@ -155,8 +157,10 @@ def normalize_readings(lines: DataFrame, status: DataFrame, zone: str = ZONE,
                        report_bound: int | None = None) -> DataFrame:
     """Typed hourly readings of accepted reports on local wall-clock time; nothing is dropped."""
     keep = broadcast_within(accepted_ids(status), report_bound)
+    # Spread the raw scan (a cheap planning question), not the joined plan; the planner
+    # still filters by the semi-join before redistributing.
     return (
-        parse_lines(lines.join(keep, "report_id", "left_semi"), zone)
+        parse_lines(spread(lines).join(keep, "report_id", "left_semi"), zone, spread_input=False)
         .select("report_id", "line_no", "ts", "energy_type", "kwh", "power_kw")
     )
 

@@ -149,3 +149,16 @@ def test_generation_estimate_beats_export_on_held_out_months(spark):
     naive = sum(abs(est[k].sum_p_minus - v) / v for k, v in held_out.items()) / len(held_out)
     assert model < 0.12 and model < naive / 2
     assert all(e.estimated_pv_generated >= e.sum_p_minus for e in est.values())
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+def test_generation_estimate_covers_exactly_the_months_without_entries(spark, dataset):
+    base = sf_dir(dataset)
+    monthly = {(r.report_id, r.month) for r in jobs.monthly_energy(spark, base).collect()}
+    entries = spark.read.parquet(f"{base}/generation_entries.parquet").collect()
+    entered = {(e.report_id, e.month) for e in entries
+               if e.value is not None and re.fullmatch(r"[0-9]+", e.value.strip(" \t\n\r\f\v\xa0"))
+               and (e.report_id, e.month) in monthly}
+    est = jobs.estimate_missing_generation(spark, base).collect()
+    assert {(r.report_id, r.month) for r in est} == monthly - entered
+    assert all(r.estimated_pv_generated is None or r.estimated_pv_generated >= r.sum_p_minus for r in est)

@@ -164,7 +164,7 @@ def current_net_billing(spark: SparkSession, work_dir: str) -> DataFrame:
     return settlement.net_billing_statement(monthly, coverage, series)
 
 
-def run_net_billing(spark: SparkSession, base_dir: str, work_dir: str, zone: str = ZONE,
+def run_net_billing(spark: SparkSession, base_dir: str | None, work_dir: str, zone: str = ZONE,
                     max_files_per_trigger: int | None = None, paths: dict[str, str] | None = None) -> DataFrame:
     """Process all reports, lines and prices available now and return the current statement."""
     names = ("meter_lines", "meter_reports", "price_files")

@@ -7,6 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from solarledger.functions.joins import broadcast_within
+from solarledger.sources.storage import materialize
+
 # White space that separates words: space and the control characters from tab to carriage return.
 SPACE = " \t\n\x0b\f\r"
 SPACE_CLASS = r"[\x20\x09-\x0D]"
@@ -35,3 +38,12 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
         kind = docs.schema["n_chars"].dataType
         changed = changed.withColumn("n_chars", F.when(F.col("text").isNotNull(), F.length("text")).cast(kind))
     return changed.select(*docs.columns)
+
+
+def without(docs: DataFrame, ids: DataFrame, label: str) -> DataFrame:
+    """`docs` without the rows whose doc_id is in the one column of `ids`; rows without a doc_id stay.
+
+    The ids are stored and counted first, and broadcast only while there are few: then texts aren't shuffled.
+    """
+    gone = materialize(ids.toDF("__gone").distinct(), label)
+    return docs.join(broadcast_within(gone, gone.count(), limit=1_000_000), docs["doc_id"] == gone["__gone"], "left_anti")

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarledger.llm.common import read
+from solarledger.llm.common import read, without
 from solarledger.llm.text_arrays import chunks, code_points, runs
 
 # First code point of each script's main ranges; a letter belongs to the last range that starts at or before it.
@@ -186,6 +186,15 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0) -> Da
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SCHEMA)
 
 
+def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+    """The documents, all columns kept, whose main language has at least `min_score` of their letters.
+
+    The model is learned from those of them that name their language.  Texts without a letter go.
+    """
+    found = identify(docs, fit(docs))
+    return without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < min_score)).select("doc_id"), "unidentified")
+
+
 def held_out(doc_id: Column) -> Column:
     """The quarter of documents that no model learns from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarledger.llm.common import read
+from solarledger.llm.common import read, without
 from solarledger.llm.text_arrays import STEP, chunks, code_points, hash_runs, runs, scramble
 from solarledger.sources.storage import materialize
 
@@ -181,9 +181,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents, all columns kept, with only the least doc_id of each group of near duplicates."""
-    kept = near_duplicate_classes(docs).where("doc_id = class_id").select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("__kept")).select(*docs.columns)
+    """The documents, all columns kept, with only the least doc_id of each group of near duplicates.
+
+    Rows without a doc_id stay, and so do all rows of the doc_id that stays.
+    """
+    return without(docs, near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id"), "near-copies")
 
 
 def near_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -101,6 +101,13 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
     return timed.select("doc_id", "source", "size", "source_size", "target", (F.col("size") * n_copies).cast("long").alias("taken"))
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The documents that the mix takes, all columns kept, with `copies`, the times each is repeated."""
+    taken = mix(docs).where("taken > 0").select(F.col("doc_id").alias("__id"), (F.col("taken") / F.col("size")).cast("int").alias("__copies"))
+    joined = docs.join(taken.distinct(), F.col("doc_id") == F.col("__id"))
+    return joined.select(*[docs[c] for c in docs.columns if c != "copies"], F.col("__copies").alias("copies"))
+
+
 def source_mix_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that the mix takes of it."""
     return mix(read(spark, base_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")

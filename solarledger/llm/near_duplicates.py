@@ -9,13 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from solarledger.functions.joins import broadcast_within
 from solarledger.llm.common import read, without
 from solarledger.llm.text_arrays import STEP, chunks, code_points, hash_runs, runs, scramble
 from solarledger.sources.storage import materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-BANDS, ROWS = 25, 5
+BANDS, ROWS = 16, 4
 REGISTERS = BANDS * ROWS
 CHUNK_CHARS = 1_000_000
 SPACE_CODES = np.array([9, 10, 11, 12, 13, 32], dtype=np.uint32)
@@ -139,44 +140,52 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose whole texts are similar; only texts of documents in a pair are shuffled."""
+    needed = materialize(pairs.select("a").union(pairs.select("b")).distinct().toDF("__id"), "candidate-ids")
+    own = materialize(texts.join(broadcast_within(needed, needed.count(), limit=1_000_000), F.col("id") == F.col("__id")).drop("__id"), "candidate-texts")
+    with_texts = pairs.join(own.toDF("b", "b_text"), "b").join(own.toDF("a", "a_text"), "a").select("a", "b", "a_text", "b_text")
+    return materialize(with_texts.mapInArrow(similar_pairs, "a long, b long"), "near-links")
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id and class_id, the least doc_id of its group of near duplicates.
 
     Equal texts form one text, which its least doc_id stands for.  Texts that share a band of their
     signatures are candidates; in each such bucket all members are held against one hub, the member
     with most company over all its buckets, as copies resemble their original more than one another.
-    Members that aren't similar to their hub get a hub among themselves, again and again while that
+    Buckets whose members aren't all connected then get another hub, again and again while that
     still finds links.  Each pair is verified on its whole texts.  So the work grows with the members
     of a bucket and not with their pairs.  Null texts stay alone; rows without a doc_id are left out.
     """
     known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    hashed = known.select("doc_id", "text", F.coalesce(F.xxhash64("text"), "doc_id").alias("h1"),
+    hashed = known.select("doc_id", "text", F.when(F.col("text").isNull(), F.col("doc_id")).otherwise(F.xxhash64("text")).alias("h1"),
                           F.when(F.col("text").isNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64(F.lit(1), "text")).alias("h2"))
     signed = materialize(hashed.mapInArrow(band_hashes, "doc_id long, h1 long, h2 long, bands array<long>"), "signatures")
     firsts = materialize(signed.groupBy("h1", "h2").agg(F.min("doc_id").alias("id")), "distinct-texts")
     members = signed.select("doc_id", F.explode("bands").alias("bucket")).join(firsts.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    open_rows = materialize(members.join(crowded, "bucket").select("bucket", F.col("doc_id").alias("id"), "size"), "buckets")
-    company = open_rows.groupBy("id").agg(F.sum("size").alias("company"))
-    open_rows = open_rows.join(company, "id").select("bucket", "id", "company")
-    texts = known.select(F.col("doc_id").alias("id"), "text")
-    links = None
+    shared = materialize(members.join(crowded, "bucket").select("bucket", F.col("doc_id").alias("id"), "size"), "buckets")
+    company = shared.groupBy("id").agg(F.sum("size").alias("company"))
+    rows = materialize(shared.join(company, "id").select("bucket", "id", "company", F.col("id").alias("label")), "bucket-members")
+    links, labels = None, None
     while True:
-        hubs = open_rows.groupBy("bucket").agg(F.max(F.struct("company", -F.col("id"))).alias("top")).select("bucket", (-F.col("top.col2")).alias("hub"))
-        tried = materialize(open_rows.join(hubs, "bucket").where("id <> hub"), "hub-rows")
-        pairs = tried.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-        with_texts = (pairs.join(texts.withColumnsRenamed({"id": "b", "text": "b_text"}), "b")
-                      .join(texts.withColumnsRenamed({"id": "a", "text": "a_text"}), "a"))
-        found = materialize(with_texts.select("a", "b", "a_text", "b_text").mapInArrow(similar_pairs, "a long, b long"), "near-links")
+        hubs = rows.groupBy("bucket").agg(F.max(F.struct("company", "id", "label")).alias("hub"))
+        tried = rows.join(hubs, "bucket").where("id <> hub.id")
+        pairs = materialize(tried.where("label <> hub.label").select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), "near-candidates")
+        found = verified(pairs, known.toDF("id", "text"))
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
-        linked = found.select(F.col("a").alias("hub"), F.col("b").alias("id"))
-        open_rows = tried.join(linked, ["hub", "id"], "left_anti").select("bucket", "id", "company")
+        labels = components(links)
+        # A bucket stays open, without its hub, while its members belong to several groups.
+        renamed = (tried.select("bucket", "id", "company").join(labels.toDF("__id", "new"), F.col("id") == F.col("__id"), "left")
+                   .select("bucket", "id", "company", F.coalesce("new", "id").alias("label")))
+        several = renamed.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("greatest")).where("least <> greatest")
+        rows = materialize(renamed.join(several.select("bucket"), "bucket", "left_semi"), "bucket-members")
     classes = firsts
-    if links is not None:
-        labels = components(links).withColumnRenamed("id", "__id")
-        classes = firsts.join(labels, F.col("id") == F.col("__id"), "left").select("h1", "h2", F.coalesce("label", "id").alias("id"))
+    if labels is not None:
+        classes = firsts.join(labels.toDF("__id", "label"), F.col("id") == F.col("__id"), "left").select("h1", "h2", F.coalesce("label", "id").alias("id"))
     return signed.select("doc_id", "h1", "h2").join(classes, ["h1", "h2"]).select("doc_id", F.col("id").alias("class_id"))
 
 

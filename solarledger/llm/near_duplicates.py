@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS, ROWS = 16, 4
 REGISTERS = BANDS * ROWS
+# Candidates with fewer equal registers can be left out: at a similarity of 0.8, 51 of 64 are equal on average, with a deviation of 3.2.
+MIN_EQUAL = 40
 CHUNK_CHARS = 1_000_000
 SPACE_CODES = np.array([9, 10, 11, 12, 13, 32], dtype=np.uint32)
 
@@ -77,7 +80,7 @@ def signatures(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def band_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id and one hash per band of its signature; an empty list for texts without words."""
+    """doc_id, one hash per band of its signature (none for texts without words) and the registers' lowest bytes."""
     numbers = np.arange(1, BANDS + 1, dtype=np.uint64) * STEP
     for batch in batches:
         texts = [t or "" for t in batch.column("text").to_pylist()]
@@ -88,8 +91,10 @@ def band_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bands = scramble(bands + registers[:, row::ROWS])
             ends = np.concatenate(([0], np.cumsum(has * BANDS))).astype(np.int32)
             lists = pa.ListArray.from_arrays(ends, bands[has].ravel().view(np.int64))
+            lowest = (registers & np.uint64(255)).astype(np.uint8).view(np.int8).ravel()
+            sketches = pa.ListArray.from_arrays(np.arange(len(has) + 1, dtype=np.int32) * REGISTERS, lowest)
             rest = [batch.column(c)[part] for c in ("doc_id", "h1", "h2")]
-            yield pa.RecordBatch.from_arrays([*rest, lists], ["doc_id", "h1", "h2", "bands"])
+            yield pa.RecordBatch.from_arrays([*rest, lists, sketches], ["doc_id", "h1", "h2", "bands", "sketch"])
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -140,6 +145,13 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose signatures agree in at least MIN_EQUAL registers; no texts are needed for this."""
+    both = pairs.join(sketches.toDF("a", "a_sketch"), "a").join(sketches.toDF("b", "b_sketch"), "b")
+    equal = F.filter(F.zip_with("a_sketch", "b_sketch", lambda x, y: x == y), lambda same: same)
+    return both.where(F.size(equal) >= MIN_EQUAL).select("a", "b")
+
+
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole texts are similar; only texts of documents in a pair are shuffled."""
     needed = materialize(pairs.select("a").union(pairs.select("b")).distinct().toDF("__id"), "candidate-ids")
@@ -155,34 +167,35 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     signatures are candidates; in each such bucket all members are held against one hub, the member
     with most company over all its buckets, as copies resemble their original more than one another.
     Buckets whose members aren't all connected then get another hub, again and again while that
-    still finds links.  Each pair is verified on its whole texts.  So the work grows with the members
+    still finds links.  Pairs whose signatures mostly agree are verified on their whole texts.  So the work grows with the members
     of a bucket and not with their pairs.  Null texts stay alone; rows without a doc_id are left out.
     """
     known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     hashed = known.select("doc_id", "text", F.when(F.col("text").isNull(), F.col("doc_id")).otherwise(F.xxhash64("text")).alias("h1"),
                           F.when(F.col("text").isNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64(F.lit(1), "text")).alias("h2"))
-    signed = materialize(hashed.mapInArrow(band_hashes, "doc_id long, h1 long, h2 long, bands array<long>"), "signatures")
+    signed = materialize(hashed.mapInArrow(band_hashes, "doc_id long, h1 long, h2 long, bands array<long>, sketch array<tinyint>"), "signatures")
     firsts = materialize(signed.groupBy("h1", "h2").agg(F.min("doc_id").alias("id")), "distinct-texts")
     members = signed.select("doc_id", F.explode("bands").alias("bucket")).join(firsts.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = materialize(members.join(crowded, "bucket").select("bucket", F.col("doc_id").alias("id"), "size"), "buckets")
     company = shared.groupBy("id").agg(F.sum("size").alias("company"))
-    rows = materialize(shared.join(company, "id").select("bucket", "id", "company", F.col("id").alias("label")), "bucket-members")
+    rows = materialize(shared.join(company, "id").select("bucket", "id", "company"), "bucket-members")
+    sketches = signed.join(company.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "sketch")
     links, labels = None, None
-    while True:
-        hubs = rows.groupBy("bucket").agg(F.max(F.struct("company", "id", "label")).alias("hub"))
-        tried = rows.join(hubs, "bucket").where("id <> hub.id")
-        pairs = materialize(tried.where("label <> hub.label").select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), "near-candidates")
-        found = verified(pairs, known.toDF("id", "text"))
+    for turn in count():
+        labelled = rows.withColumn("label", F.col("id"))
+        if labels is not None:
+            labelled = rows.join(labels.toDF("__id", "label"), F.col("id") == F.col("__id"), "left").withColumn("label", F.coalesce("label", "id"))
+        rank = F.xxhash64(F.lit(turn), "bucket", "id") if turn else F.col("company")
+        hubs = (labelled.groupBy("bucket").agg(F.max(F.struct(rank.alias("rank"), "id", "label")).alias("hub"), F.min("label").alias("least"), F.max("label").alias("greatest"))
+                .where("least <> greatest").select("bucket", F.col("hub.id").alias("hub"), F.col("hub.label").alias("hub_label")))
+        apart = labelled.join(hubs, (labelled["bucket"] == hubs["bucket"]) & (F.col("label") != F.col("hub_label")))
+        pairs = apart.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+        found = verified(materialize(alike(pairs, sketches), "near-candidates"), known.toDF("id", "text"))
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
         labels = components(links)
-        # A bucket stays open, without its hub, while its members belong to several groups.
-        renamed = (tried.select("bucket", "id", "company").join(labels.toDF("__id", "new"), F.col("id") == F.col("__id"), "left")
-                   .select("bucket", "id", "company", F.coalesce("new", "id").alias("label")))
-        several = renamed.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("greatest")).where("least <> greatest")
-        rows = materialize(renamed.join(several.select("bucket"), "bucket", "left_semi"), "bucket-members")
     classes = firsts
     if labels is not None:
         classes = firsts.join(labels.toDF("__id", "label"), F.col("id") == F.col("__id"), "left").select("h1", "h2", F.coalesce("label", "id").alias("id"))

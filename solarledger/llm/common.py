@@ -31,6 +31,14 @@ def words(text: Column) -> Column:
     return F.when(text.rlike(r"[^\x20\x09-\x0D]"), parts).otherwise(F.array().cast("array<string>"))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """`name`, with as many underscores in front as no column of `docs` has."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """`docs` with `text` replaced and, where the table carries it, its length `n_chars` brought up to date."""
     changed = docs.withColumn("text", text)
@@ -45,5 +53,6 @@ def without(docs: DataFrame, ids: DataFrame, label: str) -> DataFrame:
 
     The ids are stored and counted first, and broadcast only while there are few: then texts aren't shuffled.
     """
-    gone = materialize(ids.toDF("__gone").distinct(), label)
-    return docs.join(broadcast_within(gone, gone.count(), limit=1_000_000), docs["doc_id"] == gone["__gone"], "left_anti")
+    name = free_name(docs, "gone")
+    gone = materialize(ids.toDF(name).distinct(), label)
+    return docs.join(broadcast_within(gone, gone.count(), limit=1_000_000), docs["doc_id"] == gone[name], "left_anti")

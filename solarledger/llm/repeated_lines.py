@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarledger.llm.common import SPACE, let, read, with_text
+from solarledger.llm.common import SPACE, free_name, let, read, with_text
 from solarledger.sources.storage import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -59,9 +59,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
 
     Null texts stay null; a document that loses every line has an empty text.
     """
-    found = repeated_lines(docs, min_chars, min_docs).select(F.col("doc_id").alias("__id"), F.col("dropped").alias("__gone"))
-    joined = docs.join(found, F.col("doc_id") == F.col("__id"), "left")
-    return with_text(joined, without_lines(F.col("text"), F.col("__gone"))).select(*docs.columns)
+    key, gone = free_name(docs, "key"), free_name(docs, "gone")
+    found = repeated_lines(docs, min_chars, min_docs).select(F.col("doc_id").alias(key), F.col("dropped").alias(gone))
+    joined = docs.join(found, F.col("doc_id") == F.col(key), "left")
+    return with_text(joined, without_lines(F.col("text"), F.col(gone))).select(*docs.columns)
 
 
 def line_dedup_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from solarledger.llm.common import WORD, read
+from solarledger.llm.common import WORD, free_name, read
 from solarledger.sources.storage import materialize
 
 WEIGHTS = (5, 2, 1)
@@ -103,9 +103,10 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents that the mix takes, all columns kept, with `copies`, the times each is repeated."""
-    taken = mix(docs).where("taken > 0").select(F.col("doc_id").alias("__id"), (F.col("taken") / F.col("size")).cast("int").alias("__copies"))
-    joined = docs.join(taken.distinct(), F.col("doc_id") == F.col("__id"))
-    return joined.select(*[docs[c] for c in docs.columns if c != "copies"], F.col("__copies").alias("copies"))
+    key, copies = free_name(docs, "key"), free_name(docs, "n_copies")
+    taken = mix(docs).where("taken > 0").select(F.col("doc_id").alias(key), (F.col("taken") / F.col("size")).cast("int").alias(copies))
+    joined = docs.join(taken.distinct(), F.col("doc_id") == F.col(key))
+    return joined.select(*[c for c in docs.columns if c != "copies"], F.col(copies).alias("copies"))
 
 
 def source_mix_report(spark: SparkSession, base_dir: str) -> DataFrame:

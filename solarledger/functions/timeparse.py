@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Meter stamps: yyyy-MM-ddTHH:mm[:ss] directly followed by Z or an offset +HH:mm / -HH:mm.
-METER_STAMP = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2}))?(Z|[+-]\d{2}:\d{2})$"
+# Meter stamps: yyyy-MM-ddTHH:mm[:ss] directly followed by Z or an offset +HH:mm / -HH:mm of at most 18 hours.
+METER_STAMP = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2}))?(Z|[+-](?:0\d|1[0-7]):[0-5]\d|[+-]18:00)\z"
 
 # Price stamps: yyyy-MM-dd HH:mm:ss with no zone.
-PRICE_STAMP = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+PRICE_STAMP = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
 # Text that ends in a zone designator: Z or an offset +HH:mm anywhere, or, after a
 # date-time, a short offset (+HH, +HHmm) or a zone name.
@@ -22,7 +22,7 @@ ZONED_STAMP = (
 )
 
 # A calendar date written exactly as yyyy-MM-dd.
-ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
+ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})\z"
 
 
 def _int(text: Column, pos: int | Column, length: int) -> Column:

@@ -52,7 +52,7 @@ def parse_lines(lines: DataFrame, zone: str = ZONE, has_ts: bool = False, spread
     return (
         lines.withColumn("ts", ts)
         .withColumn("kwh", F.when(is_plain_decimal(kwh_t), kwh_t.try_cast("decimal(14,4)")))
-        .withColumn("power_kw", F.when(power_ok, power_t.try_cast("decimal(38,6)").try_cast("int")))
+        .withColumn("power_kw", F.when(power_ok, F.substring_index(power_t, ".", 1).try_cast("int")))
         .withColumn("ts_ok", F.col("ts").isNotNull())
         .withColumn("number_ok", F.coalesce(kwh_ok, F.lit(False)) & power_ok)
         .withColumn("month", month_start(F.col("ts")))
@@ -372,9 +372,11 @@ def report_line_anomalies(lines: DataFrame, reports: DataFrame, zone: str = ZONE
         .where(F.col("__n") >= 2)
         .groupBy("report_id").agg(F.count(F.lit(1)).alias("multi_line_hours"))
     )
+    # Lines without an object number form one object of their own; a join never matches NULL keys.
+    object_key = F.coalesce(F.concat(F.lit("="), "object_no"), F.lit(""))
     late = (
-        prior_max_in_group(slim.select("report_id", "object_no", "line_no", "ts"),
-                           ["report_id", "object_no"], "line_no", "ts", LINE_BUCKET, "__prior_max")
+        prior_max_in_group(slim.select("report_id", object_key.alias("object"), "line_no", "ts"),
+                           ["report_id", "object"], "line_no", "ts", LINE_BUCKET, "__prior_max")
         .groupBy("report_id")
         .agg(F.count_if(F.col("ts") < F.col("__prior_max")).alias("late_lines"))
     )

@@ -36,11 +36,11 @@ def _latest_as_scalar(tariffs: DataFrame) -> Column:
 def assign_default_tariff(accepted: DataFrame, tariffs: DataFrame, now: Column) -> DataFrame:
     """One snapshot of the latest default tariff per accepted report, stamped `now`.
 
-    With an empty catalogue every term is 0 and the date is the UTC date of `now`.
+    With an empty catalogue every term is 0 and the date is the UTC date of `now`; an undated tariff stays undated.
     """
     latest = _latest_as_scalar(tariffs)
     int_terms = {"price_percent"}
-    cols = [F.coalesce(latest["tariff_date"], utc_date(now)).alias("tariff_date")]
+    cols = [F.when(latest.isNull(), utc_date(now)).otherwise(latest["tariff_date"]).alias("tariff_date")]
     for t in TARIFF_TERMS:
         zero = F.lit(0).cast("int" if t in int_terms else "double")
         cols.append(F.when(latest.isNull(), zero).otherwise(latest[t]).alias(t))

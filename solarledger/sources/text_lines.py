@@ -16,7 +16,7 @@ def numbered_lines(spark: SparkSession, paths: list[str] | str, recursive: bool
     raw = (
         spark.read.option("recursiveFileLookup", recursive).text(paths)
         .select(
-            F.url_decode(F.col("_metadata.file_path")).alias("file_path"),
+            F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path"),
             F.col("_metadata.file_modification_time").alias("file_time"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("seq"),

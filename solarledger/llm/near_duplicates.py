@@ -21,6 +21,8 @@ BANDS, ROWS = 16, 4
 REGISTERS = BANDS * ROWS
 # Candidates with fewer equal registers can be left out: at a similarity of 0.8, 51 of 64 are equal on average, with a deviation of 3.2.
 MIN_EQUAL = 40
+# Members of an open bucket that all its others are held against in one turn.
+HUBS = 256
 CHUNK_CHARS = 1_000_000
 SPACE_CODES = np.array([9, 10, 11, 12, 13, 32], dtype=np.uint32)
 
@@ -145,11 +147,30 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose signatures agree in at least MIN_EQUAL registers; no texts are needed for this."""
-    both = pairs.join(sketches.toDF("a", "a_sketch"), "a").join(sketches.toDF("b", "b_sketch"), "b")
-    equal = F.filter(F.zip_with("a_sketch", "b_sketch", lambda x, y: x == y), lambda same: same)
-    return both.where(F.size(equal) >= MIN_EQUAL).select("a", "b")
+def pick_hubs(labelled: DataFrame, turn: int) -> DataFrame:
+    """The members that all others of their bucket are held against in this turn: bucket, hub, hub_label, hub_sketch.
+
+    The first turn takes one a bucket, the member with most company.  Later turns take, of buckets with several
+    labels, up to HUBS members that stand for different labels, those of the smallest groups first.
+    """
+    sketched = F.struct("rank", "id", "label", "sketch")
+    if turn == 0:
+        best = labelled.withColumn("rank", F.col("company")).groupBy("bucket").agg(F.max(sketched).alias("hub"))
+    else:
+        groups = (labelled.withColumn("rank", F.xxhash64(F.lit(turn), "bucket", "id"))
+                  .groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("size"), F.max(sketched).alias("hub")))
+        seat = F.pmod(F.xxhash64(F.lit(turn), "label"), F.lit(HUBS))
+        several = groups.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+        best = (groups.join(several, "bucket").groupBy("bucket", seat.alias("seat"))
+                .agg(F.min(F.struct("size", "hub")).alias("least")).select("bucket", F.col("least.hub").alias("hub")))
+    return best.select("bucket", F.col("hub.id").alias("hub"), F.col("hub.label").alias("hub_label"), F.col("hub.sketch").alias("hub_sketch"))
+
+
+def candidates(labelled: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a hub and a member of its bucket with another label whose signatures agree in at least MIN_EQUAL registers."""
+    apart = labelled.join(hubs, "bucket").where("label <> hub_label")
+    equal = F.filter(F.zip_with("sketch", "hub_sketch", lambda x, y: x == y), lambda same: same)
+    return apart.where(F.size(equal) >= MIN_EQUAL).select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")).distinct()
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -166,9 +187,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     Equal texts form one text, which its least doc_id stands for.  Texts that share a band of their
     signatures are candidates; in each such bucket all members are held against one hub, the member
     with most company over all its buckets, as copies resemble their original more than one another.
-    Buckets whose members aren't all connected then get another hub, again and again while that
-    still finds links.  Pairs whose signatures mostly agree are verified on their whole texts.  So the work grows with the members
-    of a bucket and not with their pairs.  Null texts stay alone; rows without a doc_id are left out.
+    Buckets whose members aren't all connected then get many hubs, other ones each turn, until a turn
+    finds no link.  Pairs whose signatures mostly agree are verified on their whole texts.  So the
+    work grows with the members of a bucket and not with their pairs.  Null texts stay alone; rows
+    without a doc_id are left out.
     """
     known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     hashed = known.select("doc_id", "text", F.when(F.col("text").isNull(), F.col("doc_id")).otherwise(F.xxhash64("text")).alias("h1"),
@@ -178,20 +200,21 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     members = signed.select("doc_id", F.explode("bands").alias("bucket")).join(firsts.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = materialize(members.join(crowded, "bucket").select("bucket", F.col("doc_id").alias("id"), "size"), "buckets")
-    company = shared.groupBy("id").agg(F.sum("size").alias("company"))
-    rows = materialize(shared.join(company, "id").select("bucket", "id", "company"), "bucket-members")
-    sketches = signed.join(company.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "sketch")
-    links, labels = None, None
+    company = shared.groupBy(F.col("id").alias("doc_id")).agg(F.sum("size").alias("company"))
+    own = signed.join(company, "doc_id").select(F.col("doc_id").alias("id"), "company", "sketch")
+    rows = materialize(shared.drop("size").join(own, "id"), "bucket-members")
+    links, labels, tried = None, None, None
     for turn in count():
         labelled = rows.withColumn("label", F.col("id"))
         if labels is not None:
             labelled = rows.join(labels.toDF("__id", "label"), F.col("id") == F.col("__id"), "left").withColumn("label", F.coalesce("label", "id"))
-        rank = F.xxhash64(F.lit(turn), "bucket", "id") if turn else F.col("company")
-        hubs = (labelled.groupBy("bucket").agg(F.max(F.struct(rank.alias("rank"), "id", "label")).alias("hub"), F.min("label").alias("least"), F.max("label").alias("greatest"))
-                .where("least <> greatest").select("bucket", F.col("hub.id").alias("hub"), F.col("hub.label").alias("hub_label")))
-        apart = labelled.join(hubs, (labelled["bucket"] == hubs["bucket"]) & (F.col("label") != F.col("hub_label")))
-        pairs = apart.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-        found = verified(materialize(alike(pairs, sketches), "near-candidates"), known.toDF("id", "text"))
+        hubs = materialize(pick_hubs(labelled, turn), "hubs")
+        pairs = candidates(labelled, broadcast_within(hubs, hubs.count(), limit=200_000))
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = materialize(pairs, "near-candidates")
+        tried = pairs if tried is None else tried.union(pairs)
+        found = verified(pairs, known.toDF("id", "text"))
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)

@@ -5,15 +5,16 @@ unioned into one, so each micro-batch sees all three kinds together and
 applies them in a fixed order:
 
 1. catalogue rows are appended;
-2. price lines add the hours the price store lacks (a stored price never changes);
+2. the first valid price line of each hour is kept, in load order and not in order
+   of arrival: a file loaded earlier that arrives later still sets the price;
 3. meter lines are parsed once into per-hour energy (all types), from which the
    per-month statistics are re-aggregated; the hourly parts are partitioned by
    month, so revaluing earlier hours reads only the months of the new prices;
-4. value deltas are stored: the batch's new hours of energy at all stored
-   prices, plus the earlier hours of energy at the prices that just arrived.
+4. value deltas are stored: the batch's new hours of energy at the current
+   prices, plus the earlier hours of energy at each changed price, less their
+   value at the price it replaces.
 
-Because stored prices never change, every delta is final, and the sum of the
-deltas is exactly the value of all readings at the current prices.  Monthly
+So the sum of the deltas is exactly the value of all readings at the current prices.  Monthly
 energy per hour is an exact decimal sum, so valuing the sum equals summing
 the values.
 """
@@ -30,7 +31,7 @@ from solarledger.functions.joins import spread
 from solarledger.functions.timeparse import month_start
 from solarledger.operators import metering, settlement
 from solarledger.operators.metering import KWH_UNITS
-from solarledger.plans.spot_store import load_price_batch, stored_series
+from solarledger.operators.spot import valid_spot_lines
 from solarledger.streaming.common import batch_key, read_parts, run_until_caught_up, start_foreach, stream_table, \
     write_batch
 from solarledger.streaming.meter_ingest import STATS_SCHEMA
@@ -38,6 +39,7 @@ from solarledger.tables import INPUT_SCHEMAS
 
 HOURLY_SCHEMA = ("report_id BIGINT, ts TIMESTAMP_NTZ, energy_type STRING, rows BIGINT, bad_num BIGINT, units BIGINT, "
                  "month DATE")
+PRICES_SCHEMA = "ts TIMESTAMP_NTZ, loaded_at TIMESTAMP, file_path STRING, line_no INT, price DECIMAL(12,4)"
 VALUES_SCHEMA = "report_id BIGINT, month DATE, v_in DECIMAL(38,12), v_out DECIMAL(38,12), priced_rows BIGINT"
 
 _LINE = ["report_id", "line_no", "object_no", "ts_text", "energy_type", "kwh_text", "power_text"]
@@ -45,8 +47,26 @@ _REPORT = ["report_id", "owner_id", "uploaded_at", "path", "description"]
 _PRICE = ["file_path", "loaded_at", "line_no", "date_text", "price_text"]
 
 
+def first_prices(lines: DataFrame) -> DataFrame:
+    """The price line of each hour that comes first in load order."""
+    first = F.min(F.struct("loaded_at", "file_path", "line_no", "price")).alias("first")
+    return lines.groupBy("ts").agg(first).select("ts", "first.*")
+
+
+def price_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Per hour whose price is new or another one: the price now, and the replaced one with `undone` true."""
+    old = before.select("ts", F.col("price").alias("old_price"))
+    changed = now.join(old, "ts", "left").where(~F.col("price").eqNullSafe(F.col("old_price")))
+    steps = F.array(F.struct("price", F.lit(False).alias("undone")),
+                    F.struct(F.col("old_price").alias("price"), F.lit(True).alias("undone")))
+    return changed.select("ts", F.inline(steps)).where(F.col("price").isNotNull())
+
+
 def _value(hourly: DataFrame, prices: DataFrame) -> DataFrame:
-    """Exact import and export value of hourly energy at the given prices, per report and month."""
+    """Exact import and export value of hourly energy at the given prices, per report and month.
+
+    Values and rows at a price marked `undone` are subtracted.
+    """
     is_in, is_out = F.col("energy_type") == "P+", F.col("energy_type") == "P-"
     # Narrow exact factors keep the product within 38 digits at full scale (11 decimals):
     # kWh as DECIMAL(21,4) times EUR per kWh as DECIMAL(16,7).  A wider operand would make
@@ -55,16 +75,16 @@ def _value(hourly: DataFrame, prices: DataFrame) -> DataFrame:
     per_kwh = F.col("price") * F.lit(Decimal("0.001"))
     # Joining on the month as well lets a month-partitioned hourly table be pruned to
     # the months the prices fall in.
-    keyed = prices.select("ts", "price").withColumn("month", month_start(F.col("ts")))
+    keyed = prices.select("ts", "price", "undone").withColumn("month", month_start(F.col("ts")))
     valued = (
         hourly.where(F.col("energy_type").isin("P+", "P-") & F.col("ts").isNotNull())
         .join(keyed, ["month", "ts"], "inner")
-        .withColumn("v", kwh * per_kwh)
+        .withColumn("v", F.when(F.col("undone"), -(kwh * per_kwh)).otherwise(kwh * per_kwh))
     )
     return valued.groupBy("report_id", "month").agg(
         F.sum(F.when(is_in, F.col("v"))).cast("decimal(38,12)").alias("v_in"),
         F.sum(F.when(is_out, F.col("v"))).cast("decimal(38,12)").alias("v_out"),
-        F.sum("rows").alias("priced_rows"),
+        F.sum(F.when(F.col("undone"), -F.col("rows")).otherwise(F.col("rows"))).alias("priced_rows"),
     )
 
 
@@ -103,21 +123,23 @@ def process_batch(spark: SparkSession, df: DataFrame, batch_id: int, work_dir: s
     df = spread(df).persist()
     try:
         write_batch(df.where(F.col("kind") == "report").select(*_REPORT), f"{work_dir}/catalogue", batch_id)
-        new_hours = load_price_batch(spark, df.where(F.col("kind") == "price").select(*_PRICE),
-                                     f"{work_dir}/prices", key)
+        arrived = valid_spot_lines(df.where(F.col("kind") == "price").select(*_PRICE))
+        write_batch(first_prices(arrived), f"{work_dir}/prices", batch_id)
         lines = df.where(F.col("kind") == "line").select(*_LINE)
         write_batch(hourly_energy(lines, zone), f"{work_dir}/hourly", batch_id, partition_by=["month"])
         parts = read_parts(spark, f"{work_dir}/hourly", HOURLY_SCHEMA)
         this_hourly = parts.where(F.col("batch") == key).drop("batch")
         write_batch(stats_from_hourly(this_hourly), f"{work_dir}/stats", batch_id)
-        all_prices = stored_series(spark, f"{work_dir}/prices")
-        deltas = _value(this_hourly, all_prices)
-        # The months of the newly stored prices are few (bounded by the period the price
-        # files cover), so they prune the month partitions of the earlier hourly parts.
-        new_months = [r.month for r in new_hours.select(month_start(F.col("ts")).alias("month")).distinct().collect()]
-        if new_months:
-            earlier_hourly = parts.where((F.col("batch") < key) & F.col("month").isin(new_months)).drop("batch")
-            deltas = deltas.unionByName(_value(earlier_hourly, new_hours))
+        known = read_parts(spark, f"{work_dir}/prices", PRICES_SCHEMA).where(F.col("batch") <= key)
+        prices = first_prices(known)
+        deltas = _value(this_hourly, prices.withColumn("undone", F.lit(False)))
+        changes = price_changes(first_prices(known.where(F.col("batch") < key)), prices)
+        # The months of changed prices are few (bounded by the period the price files
+        # cover), so they prune the month partitions of the earlier hourly parts.
+        months = [r.month for r in changes.select(month_start(F.col("ts")).alias("month")).distinct().collect()]
+        if months:
+            earlier_hourly = parts.where((F.col("batch") < key) & F.col("month").isin(months)).drop("batch")
+            deltas = deltas.unionByName(_value(earlier_hourly, changes))
         write_batch(deltas, f"{work_dir}/values", batch_id)
     finally:
         df.unpersist()
@@ -149,7 +171,7 @@ def current_net_billing(spark: SparkSession, work_dir: str) -> DataFrame:
     catalogue = read_parts(spark, f"{work_dir}/catalogue", INPUT_SCHEMAS["meter_reports"]).drop("batch")
     status = metering.report_status(catalogue, stats)
     accepted = metering.accepted_ids(status)
-    series = stored_series(spark, f"{work_dir}/prices")
+    series = first_prices(read_parts(spark, f"{work_dir}/prices", PRICES_SCHEMA)).select("ts", "price", "file_path")
     accepted_stats = stats.where(F.col("month").isNotNull()).join(accepted, "report_id", "left_semi")
     coverage = settlement.report_coverage(accepted_stats, series)
     values = read_parts(spark, f"{work_dir}/values", VALUES_SCHEMA).groupBy("report_id", "month").agg(

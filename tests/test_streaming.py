@@ -116,5 +116,21 @@ def test_net_billing_revalues_late_prices(spark, tmp_path, prices_first):
     assert same(result, jobs.net_billing(spark, BASE))
 
 
+def test_net_billing_ignores_how_price_lines_arrive(spark, tmp_path):
+    """Files loaded later arrive first, and the lines of each file are split over two batches."""
+    prices = spark.read.schema(INPUT_SCHEMAS["price_files"]).parquet(f"{BASE}/price_files.parquet")
+    middle = prices.agg(F.percentile_approx("loaded_at", 0.5)).first()[0]
+    late, odd = F.col("loaded_at") > middle, F.coalesce(F.col("line_no") % 2 == 1, F.lit(False))
+    src = tmp_path / "prices"
+    src.mkdir()
+    paths = {n: f"{BASE}/{n}.parquet" for n in ("meter_lines", "meter_reports")} | {"price_files": str(src)}
+    for i, chosen in enumerate((late & odd, ~(late & odd))):
+        part = tmp_path / f"piece-{i}"
+        prices.where(F.coalesce(chosen, F.lit(i == 1))).coalesce(1).write.parquet(str(part))
+        feed([part], src)
+        result = run_net_billing(spark, None, str(tmp_path / "work"), paths=paths)
+    assert same(result, jobs.net_billing(spark, BASE))
+
+
 def _table_of(part: Path) -> str:
     return part.name.rsplit("-", 1)[0]

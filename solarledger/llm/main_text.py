@@ -5,6 +5,8 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -27,139 +29,176 @@ BLOCKS = frozenset(
     "head header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split())
 MAIN = frozenset(("article", "main"))
 # Elements whose text is never main text, and words in class, id or role that say the same of any element.
-ASIDE = frozenset("aside button dialog footer form head menu nav script select style svg template".split())
-ASIDE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus menu modal nav navbar "
-    "navigation newsletter notice notices popup promo promoted replies respond share sharing sidebar social sponsor sponsored subscribe".split())
+ASIDE = frozenset("aside button dialog footer head menu nav script select style svg template".split())
+REPLY_WORDS = frozenset("comment comments disqus replies respond".split())
+ASIDE_WORDS = REPLY_WORDS | frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs consent cookie cookies menu modal nav navbar "
+    "navigation newsletter notice notices popup promo promoted share sharing sidebar social sponsor sponsored subscribe".split())
 # Also page furniture, unless inside an article, where they hold its own title.
 PAGE_WORDS = frozenset(("header", "masthead", "footer"))
 WORD_BREAK = re.compile(r"[^a-z0-9]+")
 MIN_PAGES = 4
 MIN_IMPORTANCE = 0.3
 
-BRANCH_SCHEMA = "host string, page_hash long, path string, style long, content long"
+BRANCH_SCHEMA = "host string, page_hash long, branch long, style long, content long"
 
 
-def blocks(page: str) -> Iterator[tuple[str, bool, str]]:
+class Element(NamedTuple):
+    tag: str = ""
+    path: str = ""
+    hidden: bool = False
+    inside: bool = False  # an article
+
+
+def blocks(page: str) -> list[tuple[str, bool, str]]:
     """Path, whether inside an article, and text of each block that isn't marked as page furniture, in page order.
 
-    The path names the open elements with their classes.  Unclosed elements end with their parent, and
-    a tag cut off by the end of the page is dropped.
+    The path names the open elements with their classes, but for words with digits and the classes of
+    the page and its article, which often differ from page to page.  Unclosed elements end with their parent, and a tag cut off by the end of the page is dropped.
     """
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, path, hidden, inside an article
+    stack = [Element()]
     parts: list[str] = []
-    path, hidden, inside = "", False, False
+    found: list[tuple[Element, str]] = []
     at = 0
     while True:
         tag = MARKUP.search(page, at)
-        if not hidden:
+        now = stack[-1]
+        if not now.hidden:
             parts.append(html.unescape(page[at:tag.start() if tag else len(page)]))
         name = (tag[2] or "").lower() if tag else ""
         if (not tag or name in BLOCKS) and parts:
             if text := " ".join("".join(parts).split()):
-                yield path, inside, text
+                found.append((now, text))
             parts = []
         if not tag:
-            return
+            break
         at = tag.end()
-        if name == "br" and not hidden:
+        if name == "br" and not now.hidden:
             parts.append(" ")
         if not name or name in VOID:
             continue
         if tag[1]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
+            for depth in range(len(stack) - 1, 0, -1):
+                if stack[depth].tag == name:
                     del stack[depth:]
                     break
-            _, path, hidden, inside = stack[-1] if stack else ("", "", False, False)
             continue
         if name in RAW:
             end = re.compile(f"</{re.escape(name)}[^>]*(?:>|\\Z)", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if name == "p" and stack and stack[-1][0] == "p":
+        if name == "p" and now.tag == "p":
             stack.pop()
-            _, path, hidden, inside = stack[-1] if stack else ("", "", False, False)
+            now = stack[-1]
         labels = " ".join(NAMES.findall(tag[3])).lower() if tag[3] else ""
         words = set(WORD_BREAK.split(labels)) if labels else set()
-        hidden = hidden or name in ASIDE or bool(words & ASIDE_WORDS) or (not inside and (name == "header" or bool(words & PAGE_WORDS)))
-        inside = inside or name in MAIN
-        path = f"{path}/{name}" + "".join(f".{w}" for w in sorted(words) if w)
-        stack.append((name, path, hidden, inside))
+        furniture = not now.inside and not words.isdisjoint(PAGE_WORDS)
+        marked = furniture or name == "form" or not words.isdisjoint(ASIDE_WORDS)
+        named = "" if name in MAIN else "".join(f".{w}" for w in sorted(words) if w.isalpha())
+        element = Element(
+            name, f"{now.path}/{name}{named}", now.hidden or marked or name in ASIDE or (name == "header" and not now.inside), now.inside or name in MAIN)
+        stack.append(element)
+    return [(e.path, e.inside, text) for e, text in found]
+
+
+def stable_hash(data: bytes) -> int:
+    return xxhash.xxh64_intdigest(data) - (1 << 63)
+
+
+def encoded(text: str) -> bytes:
+    return text.encode("utf-8", "surrogatepass")
 
 
-def stable_hash(text: str) -> int:
-    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
+@lru_cache(maxsize=50_000)
+def branches_of(path: str) -> tuple[tuple[int, bytes], ...]:
+    """Each branch that `path` lies in, from the root: its hash, and the rest of the path below it."""
+    steps = path.split("/")
+    return tuple((stable_hash(encoded("/".join(steps[:depth]))), encoded("/".join(steps[depth:]))) for depth in range(2, len(steps) + 1))
+
+
+def leaf(path: str, text: str) -> int:
+    return stable_hash(encoded(f"{path}\n{text}"))
+
+
+def marked_main(found: list[tuple[str, bool, str]]) -> list[tuple[str, bool, str]]:
+    """The blocks inside the page's article, or all blocks if it marks none."""
+    return [b for b in found if b[1]] or found
 
 
 def site_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page without an article and branch: hashes of its presentation (the blocks below it) and of its content."""
+    """Per page and branch: hashes of its presentation (the blocks below it) and of its content.
+
+    Each block is a leaf of its own besides, with the branch it stands in and no presentation.
+    """
     for batch in batches:
         rows = []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            found = list(blocks(page or ""))
-            if any(inside for _, inside, _ in found):
-                continue
-            below: dict[str, tuple[list[str], list[str]]] = {}
+            found = blocks(page or "")
+            own = stable_hash(encoded("\n".join(text for _, _, text in marked_main(found))))
+            below: dict[int, tuple[list[bytes], list[bytes]]] = {}
             for path, _, text in found:
-                steps = path.split("/")
-                for depth in range(2, len(steps) + 1):
-                    style, content = below.setdefault("/".join(steps[:depth]), ([], []))
-                    style.append("/".join(steps[depth:]))
-                    content.append(text)
-            own = stable_hash("\n".join(text for _, _, text in found))
-            rows += [(host, own, path, stable_hash("\n".join(s)), stable_hash("\n".join(c))) for path, (s, c) in below.items()]
+                digest = xxhash.xxh64_digest(encoded(text))
+                around = branches_of(path)
+                for branch, rest in around:
+                    style, content = below.setdefault(branch, ([], []))
+                    style.append(rest)
+                    content.append(digest)
+                if around:
+                    rows.append((host, own, around[-1][0], None, leaf(path, text)))
+            rows += [(host, own, branch, stable_hash(b"\n".join(s)), stable_hash(b"".join(c))) for branch, (s, c) in below.items()]
         columns = zip(*rows, strict=True) if rows else [[]] * 5
-        kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "page_hash", "path", "style", "content"])
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "page_hash", "branch", "style", "content"])
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """Branches of each host's style tree that look and read the same on its pages: host, paths array.
+    """Branches and leaves of each host's style tree that look and read the same on its pages: host, plain (array of hashes).
 
     The importance of a branch is the greater of two entropies over the host's distinct pages, that of its
-    presentations and that of its contents, as a share of the greatest possible.  A branch
-    seen on fewer than MIN_PAGES distinct pages is important.
+    presentations and that of its contents, as a share of the greatest possible.  A leaf's importance is
+    the share of the pages with its branch that lack it.  What is seen on fewer than MIN_PAGES distinct pages is important.
     """
-    branches = materialize(pages.select("host", "html").mapInArrow(site_branches, BRANCH_SCHEMA).distinct(), "site-branches")
+    tree = materialize(pages.select("host", "html").mapInArrow(site_branches, BRANCH_SCHEMA).distinct(), "site-branches")
+    branches = tree.where("style is not null")
     entropies = None
     for feature in ("style", "content"):
-        counts = branches.groupBy("host", "path", feature).agg(F.count(F.lit(1)).alias("n"))
-        sums = counts.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("weighted"))
+        counts = branches.groupBy("host", "branch", feature).agg(F.count(F.lit(1)).alias("n"))
+        sums = counts.groupBy("host", "branch").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("weighted"))
         own = sums.where(F.col("pages") >= MIN_PAGES).select(
-            "host", "path", ((F.log("pages") - F.col("weighted") / F.col("pages")) / F.log("pages")).alias(feature))
-        entropies = own if entropies is None else entropies.join(own, ["host", "path"])
-    low = entropies.where(F.greatest("style", "content") < MIN_IMPORTANCE)
-    return materialize(low.groupBy("host").agg(F.collect_list("path").alias("paths")), "plain-branches")
+            "host", "branch", *(["pages"] if entropies is None else []),
+            ((F.log("pages") - F.col("weighted") / F.col("pages")) / F.log("pages")).alias(feature))
+        entropies = own if entropies is None else entropies.join(own, ["host", "branch"])
+    entropies = materialize(entropies, "branch-importance")
+    leaves = (tree.where("style is null").groupBy("host", "branch", "content").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_PAGES)
+              .join(entropies.select("host", "branch", "pages"), ["host", "branch"]).where(1 - F.col("n") / F.col("pages") < MIN_IMPORTANCE))
+    low = entropies.where(F.greatest("style", "content") < MIN_IMPORTANCE).select("host", F.col("branch").alias("plain")).union(leaves.select("host", "content"))
+    return materialize(low.groupBy("host").agg(F.collect_list("plain").alias("plain")), "plain-branches")
 
 
 def main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for page, low in zip(batch.column("html").to_pylist(), batch.column("paths").to_pylist(), strict=True):
-            found = list(blocks(page or ""))
-            if any(inside for _, inside, _ in found):
-                kept = [text for _, inside, text in found if inside]
-            else:
-                plain = tuple(low or ())
-                kept = [text for path, _, text in found if not any(f"{path}/".startswith(f"{p}/") for p in plain)]
-            texts.append("\n".join(kept))
+        for page, low in zip(batch.column("html").to_pylist(), batch.column("plain").to_pylist(), strict=True):
+            kept, plain = marked_main(blocks(page or "")), frozenset(low or ())
+            if plain:
+                kept = [b for b in kept if leaf(b[0], b[2]) not in plain and not any(branch in plain for branch, _ in branches_of(b[0]))]
+            texts.append("\n".join(text for _, _, text in kept))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url and text, its main text with one line per block.
 
-    Elements that say so themselves (menus, footers, forms, adverts, comments and the like) are left
-    out.  Where a page marks its article, that is the text.  Else the pages of its host are merged into
-    a style tree, and branches that hardly differ between them are removed.  Null pages have an empty text;
-    pages without a url share one host.
+    All pages of a host are merged into a style tree, and branches and blocks that hardly differ between
+    them are removed, inside articles too.  Besides, elements that say so themselves (menus, footers, forms,
+    adverts, comments and the like) are left out, and so is what stands outside the article of a page that marks one.
+    Null pages have an empty text; pages without a url share one host.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
     low = unimportant_branches(hosted)
-    joined = hosted.join(broadcast_within(low, low.select(F.sum(F.size("paths"))).first()[0] or 0), "host", "left")
-    return joined.select("page_id", "url", "html", "paths").mapInArrow(main_texts, "page_id long, url string, text string")
+    joined = hosted.join(broadcast_within(low, low.select(F.sum(F.size("plain"))).first()[0] or 0), "host", "left")
+    return joined.select("page_id", "url", "html", "plain").mapInArrow(main_texts, "page_id long, url string, text string")
 
 
 def main_text_report(spark: SparkSession, base_dir: str) -> DataFrame:

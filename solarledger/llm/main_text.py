@@ -48,17 +48,38 @@ class Element(NamedTuple):
     path: str = ""
     hidden: bool = False
     inside: bool = False  # an article
+    marks: frozenset[int] = frozenset()  # places of the elements around it, itself included, that a word or a form marks as furniture
+    reply: bool = False
+    furniture: bool = False
+
+
+def holder_marks(found: list[tuple[str, Element]]) -> frozenset[int]:
+    """The marks to ignore, as the elements that bear them hold the page's main part.
+
+    That is its articles, those among replies last, else its main element, else its first-level headings; of
+    several, the ones with the fewest marks count.
+    """
+    ranks = (
+        [e.marks for tag, e in found if tag == "article" and not e.reply],
+        [e.marks for tag, e in found if tag == "main"],
+        [e.marks for tag, e in found if tag == "article"],
+        [e.marks for tag, e in found if tag == "h1" and not e.furniture and not e.reply])
+    held = next((r for r in ranks if r), [])
+    fewest = min(map(len, held), default=0)
+    return frozenset().union(*(m for m in held if len(m) == fewest))
 
 
 def blocks(page: str) -> list[tuple[str, bool, str]]:
     """Path, whether inside an article, and text of each block that isn't marked as page furniture, in page order.
 
     The path names the open elements with their classes, but for words with digits and the classes of
-    the page and its article, which often differ from page to page.  Unclosed elements end with their parent, and a tag cut off by the end of the page is dropped.
+    the page and its article, which often differ from page to page.  Class words never hide the whole page or an
+    element that holds its article.  Unclosed elements end with their parent, and a tag cut off by the end of the page is dropped.
     """
     stack = [Element()]
     parts: list[str] = []
     found: list[tuple[Element, str]] = []
+    holders: list[tuple[str, Element]] = []
     at = 0
     while True:
         tag = MARKUP.search(page, at)
@@ -90,15 +111,19 @@ def blocks(page: str) -> list[tuple[str, bool, str]]:
         if name == "p" and now.tag == "p":
             stack.pop()
             now = stack[-1]
-        labels = " ".join(NAMES.findall(tag[3])).lower() if tag[3] else ""
+        labels = " ".join(NAMES.findall(tag[3])).lower() if tag[3] and name not in ("html", "body") else ""
         words = set(WORD_BREAK.split(labels)) if labels else set()
         furniture = not now.inside and not words.isdisjoint(PAGE_WORDS)
         marked = furniture or name == "form" or not words.isdisjoint(ASIDE_WORDS)
         named = "" if name in MAIN else "".join(f".{w}" for w in sorted(words) if w.isalpha())
         element = Element(
-            name, f"{now.path}/{name}{named}", now.hidden or marked or name in ASIDE or (name == "header" and not now.inside), now.inside or name in MAIN)
+            name, f"{now.path}/{name}{named}", now.hidden or name in ASIDE or (name == "header" and not now.inside), now.inside or name in MAIN,
+            now.marks | {at} if marked else now.marks, now.reply or not words.isdisjoint(REPLY_WORDS), now.furniture or furniture)
         stack.append(element)
-    return [(e.path, e.inside, text) for e, text in found]
+        if not element.hidden and (name in MAIN or name == "h1"):
+            holders.append((name, element))
+    ignored = holder_marks(holders)
+    return [(e.path, e.inside, text) for e, text in found if e.marks <= ignored]
 
 
 def stable_hash(data: bytes) -> int:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solarledger.functions.joins import broadcast_within
@@ -71,14 +71,28 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return useful.join(counts, "item_id")
 
 
+def occurrences(hits: DataFrame) -> DataFrame:
+    """Each window found, once for every `part` of its document that may be one occurrence of the item.
+
+    These are the whole document, the windows at one distance from their place in the item, and those from
+    one start of the item to the next, which also holds an occurrence that gained or lost a word.
+    """
+    in_order = Window.partitionBy("doc_id", "item_id").orderBy("spot", "at")
+    starts = hits.withColumn("start", F.coalesce((F.col("at") <= F.lag("at").over(in_order)).cast("long"), F.lit(0).cast("long")))
+    parts = [(0, F.lit(0)), (1, F.col("spot") - F.col("at")), (2, F.col("run"))]
+    return starts.withColumn("run", F.sum("start").over(in_order)).withColumn(
+        "part", F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), n.cast("long").alias("n")) for kind, n in parts]))).drop("start", "run")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5, min_consistency: float = 0.6) -> DataFrame:
     """One row per leaked item of a document: doc_id, item_id, share of its windows found, consistency and exact.
 
     Every window of every text is turned into a template and looked up among the benchmark's; they are
     broadcast while their counted number allows it, else joined by hash.  An item counts as leaked when
     at least `min_share` of its distinct windows occur and its slots were filled consistently: at least
-    `min_consistency` of its slot values always became the same value in the document.  `exact` tells
-    copies from re-parameterised items.  Null texts and ids hold no leak; empty tables give no rows.
+    `min_consistency` of its slot values always became the same value, in the whole document or in one
+    occurrence that has `min_share` of the windows itself.  `exact` tells items with an exact copy from
+    those only re-parameterised.  Null texts and ids hold no leak; empty tables give no rows.
     """
     items = materialize(benchmark_windows(benchmark), "benchmark-windows")
     n_items = items.count()
@@ -95,19 +109,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5, mi
     found = hits.join(broadcast_within(items, n_items), ["width", "hash"])
     shares = found.groupBy("doc_id", "item_id").agg(F.count_distinct("hash").alias("n"), F.first("n_windows").alias("n_windows"))
     leaked = materialize(shares.select("doc_id", "item_id", (F.col("n") / F.col("n_windows")).alias("share")).where(F.col("share") >= min_share), "template-leaks")
+    place = ["doc_id", "item_id", "part"]
+    parts = materialize(occurrences(found.join(leaked.drop("share"), ["doc_id", "item_id"]).select("doc_id", "item_id", "spot", "at", "hash", "n_windows", "slots")), "leak-parts")
+    whole = (parts.groupBy(*place).agg((F.count_distinct("hash") / F.first("n_windows")).alias("part_share"))
+             .where(F.col("part_share") >= min_share).drop("part_share"))
     # Only documents with slots to check are tokenised again, now with their values.
-    slotted = found.where(F.size("slots") > 0).join(leaked, ["doc_id", "item_id"]).select("doc_id", "item_id", "spot", "at", "slots")
+    slotted = parts.where(F.size("slots") > 0)
     values = known.join(slotted.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", tokens(marked_words(F.col("text"))).alias("values"))
-    filled = slotted.select("doc_id", "item_id", "spot", F.explode("slots").alias("slot")).select(
-        "doc_id", "item_id", (F.col("spot") + F.col("slot.place")).alias("spot"), F.col("slot.value").alias("asked")).distinct()
-    pairs = filled.join(values, "doc_id").select("doc_id", "item_id", "asked", F.get("values", F.col("spot")).alias("given"))
-    by_value = pairs.groupBy("doc_id", "item_id", "asked").agg(F.min("given").alias("least"), F.max("given").alias("greatest"))
-    checked = by_value.groupBy("doc_id", "item_id").agg(
+    filled = slotted.select(*place, "spot", F.explode("slots").alias("slot")).select(
+        *place, (F.col("spot") + F.col("slot.place")).alias("spot"), F.col("slot.value").alias("asked")).distinct()
+    pairs = filled.join(values, "doc_id").select(*place, "asked", F.get("values", F.col("spot")).alias("given"))
+    by_value = pairs.groupBy(*place, "asked").agg(F.min("given").alias("least"), F.max("given").alias("greatest"))
+    checked = by_value.groupBy(*place).agg(
         F.avg((F.col("least") == F.col("greatest")).cast("int")).alias("consistency"),
         F.bool_and((F.col("least") == F.col("asked")) & (F.col("greatest") == F.col("asked"))).alias("exact"))
-    return (leaked.join(checked, ["doc_id", "item_id"], "left")
-            .select("doc_id", "item_id", "share", F.coalesce("consistency", F.lit(1.0)).alias("consistency"), F.coalesce("exact", F.lit(True)).alias("exact"))
-            .where(F.col("consistency") >= min_consistency))
+    passed = (whole.join(checked, place, "left")
+              .select("doc_id", "item_id", F.coalesce("consistency", F.lit(1.0)).alias("consistency"), F.coalesce("exact", F.lit(True)).alias("exact"))
+              .where(F.col("consistency") >= min_consistency)
+              .groupBy("doc_id", "item_id").agg(F.max("consistency").alias("consistency"), F.bool_or("exact").alias("exact")))
+    return leaked.join(passed, ["doc_id", "item_id"]).select("doc_id", "item_id", "share", "consistency", "exact")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -18,8 +18,10 @@ PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 DATE = r"(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d)"
 NATIONAL_ID = r"\d{3}-\d\d-\d{4}(?!\d)"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-CARD = r"\d(?:[ -]?\d){12,18}(?!\d)"
-ANY = rf"(?<![A-Za-z0-9._%+-])(?:{EMAIL})|(?<![A-Za-z0-9+])(?:{DATE}|{PHONE}|{NATIONAL_ID}|{ADDRESS}|{CARD})(?![A-Za-z])"
+# Numbers of 13 digits or more in all, up to where a value of another kind begins; cards are then looked for among them.
+NUMBERS = rf"(?=\d(?:[ -]?\d){{12}})\d++(?:[ -](?!{EMAIL}|{DATE}|{PHONE}|{NATIONAL_ID}|{ADDRESS})\d++(?![A-Za-z]))*+"
+CARD_DIGITS = (13, 19)
+ANY = rf"(?<![A-Za-z0-9._%+-])(?:{EMAIL})|(?<![A-Za-z0-9+])(?:{DATE}|{PHONE}|{NATIONAL_ID}|{ADDRESS}|{NUMBERS})(?![A-Za-z])"
 
 
 def keyed_number(key: str, *parts: Column) -> Column:
@@ -62,6 +64,37 @@ def luhn_sum(digits: Column, doubled: int) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), value), F.lit(0), lambda s, x: s + x)
 
 
+def is_card(digits: Column) -> Column:
+    return F.when(F.length(digits).between(*CARD_DIGITS), luhn_sum(digits, 1) % 10 == 0).otherwise(False)
+
+
+def card_parts(value: Column) -> Column:
+    """A found value as an array of parts, with each card among adjoining numbers as a part of its own.
+
+    A card begins and ends with whole numbers and has a right check digit.  The first start counts, and there the longest card.
+    """
+    def cut(numbers: Column) -> Column:
+        def longest(_: Column, i: Column) -> Column:
+            counts = F.sequence(F.lit(1), F.least(F.size(numbers) - i, F.lit(CARD_DIGITS[1])))
+            return F.coalesce(F.array_max(F.filter(counts, lambda n: is_card(F.regexp_replace(F.array_join(F.slice(numbers, i + 1, n), ""), r"\D", "")))), F.lit(0))
+
+        def choose(s: Column, c: Column) -> Column:
+            free = c["at"] >= s["end"]
+            return F.struct(F.when(free, c["at"] + c["n"]).otherwise(s["end"]).alias("end"),
+                            F.when(free, F.concat(s["cards"], F.array(F.struct(s["end"].alias("after"), c["at"].alias("at"), c["n"].alias("n"))))).otherwise(s["cards"]).alias("cards"))
+
+        starts = F.filter(F.transform(numbers, lambda x, i: F.struct(i.alias("at"), longest(x, i).alias("n"))), lambda c: c["n"] > 0)
+        closed = F.concat(starts, F.array(F.struct(F.size(numbers).alias("at"), F.lit(0).alias("n"))))
+        nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<after:int,at:int,n:int>>").alias("cards"))
+        joined = lambda start, n: F.array_join(F.slice(numbers, start + 1, n), "")
+        return F.flatten(F.transform(F.aggregate(closed, nothing, choose, lambda s: s["cards"]), lambda c: F.array(
+            joined(c["after"], c["at"] - c["after"]), joined(c["at"], c["n"]))))
+
+    numbers = F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), F.lit(0))
+    other = value.rlike(rf"[^\d -]|^(?:{DATE}|{PHONE}|{NATIONAL_ID})$")
+    return F.when(other | is_card(F.regexp_replace(value, r"\D", "")), F.array(value)).otherwise(let(numbers, cut))
+
+
 def date_pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of a date in the format it is written in; null if it is no date of the 400 years."""
     def written(pattern: str) -> Column:
@@ -91,7 +124,7 @@ def pseudonym(value: Column, key: str) -> Column:
     moved = F.conv(permute(hexed, 16, key, "address"), 16, 10).cast("long")
     address = F.when(F.forall(octets, lambda o: o < 256), let(moved, lambda n: F.concat_ws(".", *[(F.shiftright(n, b) % 256).cast("string") for b in (24, 16, 8, 0)])))
     body = permute(F.substr(digits, F.lit(1), F.length(digits) - 1), 10, key, "card")
-    card = F.when(luhn_sum(digits, 1) % 10 == 0, refill(value, let(body, lambda b: F.concat(b, ((10 - luhn_sum(b, 0) % 10) % 10).cast("string"))), r"\d"))
+    card = F.when(is_card(digits), refill(value, let(body, lambda b: F.concat(b, ((10 - luhn_sum(b, 0) % 10) % 10).cast("string"))), r"\d"))
     return (F.when(value.contains("@"), email)
             .when(value.rlike(f"^{DATE}$"), date_pseudonym(value, key))
             .when(value.rlike(f"^{PHONE}$"), phone)
@@ -110,14 +143,16 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     holds the key can reverse it, so keep it secret.  Null texts stay null.
     """
     def replaced(v: Column) -> Column:
-        new = F.transform(v, lambda x: pseudonym(x, key))
+        new = F.transform(v, lambda parts: F.transform(parts, lambda x: pseudonym(x, key)))
 
         def joined(p: Column) -> Column:
             pieces = F.split(F.col("text"), ANY, -1)
-            text = let(pieces, lambda s: F.array_join(F.transform(s, lambda piece, i: F.concat(piece, F.coalesce(F.get(p, i), F.get(v, i), F.lit("")))), ""))
-            return F.struct(text.alias("text"), F.size(F.array_compact(p)).cast("long").alias("n_replaced"))
+            values = F.transform(v, lambda parts, i: F.array_join(F.zip_with(p[i], parts, lambda n, x: F.coalesce(n, x)), ""))
+            text = let(F.struct(pieces.alias("pieces"), values.alias("values")), lambda s: F.array_join(F.transform(
+                s["pieces"], lambda piece, i: F.concat(piece, F.coalesce(F.get(s["values"], i), F.lit("")))), ""))
+            return F.struct(text.alias("text"), F.size(F.array_compact(F.flatten(p))).cast("long").alias("n_replaced"))
         return F.when(F.size(v) > 0, let(new, joined)).otherwise(F.struct(F.col("text").alias("text"), F.lit(0).cast("long").alias("n_replaced")))
-    found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
+    found = F.transform(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)), card_parts)
     changed = docs.select("doc_id", F.when(F.col("text").isNotNull(), let(found, replaced)).alias("r"))
     return changed.select("doc_id", "r.text", F.coalesce("r.n_replaced", F.lit(0).cast("long")).alias("n_replaced"))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,10 @@ BANDS, ROWS = 16, 4
 REGISTERS = BANDS * ROWS
 # Candidates with fewer equal registers can be left out: at a similarity of 0.8, 51 of 64 are equal on average, with a deviation of 3.2.
 MIN_EQUAL = 40
-# Members of an open bucket that all its others are held against in one turn.
-HUBS = 256
+# Members of an open bucket that are compared with one another in one task, at most about twice as many.
+BLOCK = 1024
+# Members of other groups that each member is verified against in a turn, until a turn finds no link.
+NEAREST = 4
 CHUNK_CHARS = 1_000_000
 SPACE_CODES = np.array([9, 10, 11, 12, 13, 32], dtype=np.uint32)
 
@@ -147,30 +148,65 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def pick_hubs(labelled: DataFrame, turn: int) -> DataFrame:
-    """The members that all others of their bucket are held against in this turn: bucket, hub, hub_label, hub_sketch.
+def hub_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each bucket's hub, the member with most company, and its other members, where their signatures mostly agree."""
+    hubs = materialize(members.groupBy("bucket").agg(F.max(F.struct("company", "id", "sketch")).alias("hub")), "hubs")
+    apart = members.join(broadcast_within(hubs, hubs.count(), limit=200_000), "bucket").where(F.col("id") != F.col("hub.id"))
+    equal = F.filter(F.zip_with("sketch", "hub.sketch", lambda x, y: x == y), lambda same: same)
+    return apart.where(F.size(equal) >= MIN_EQUAL).select(F.least("hub.id", "id").alias("a"), F.greatest("hub.id", "id").alias("b")).distinct()
 
-    The first turn takes one a bucket, the member with most company.  Later turns take, of buckets with several
-    labels, up to HUBS members that stand for different labels, those of the smallest groups first.
+
+def open_blocks(labelled: DataFrame) -> DataFrame:
+    """Members of buckets with several labels, dealt to blocks in which each two of different labels meet: bucket, x, y, id, label, sketch.
+
+    The largest group of a bucket meets the others only, so its own members cost no comparison.
     """
-    sketched = F.struct("rank", "id", "label", "sketch")
-    if turn == 0:
-        best = labelled.withColumn("rank", F.col("company")).groupBy("bucket").agg(F.max(sketched).alias("hub"))
-    else:
-        groups = (labelled.withColumn("rank", F.xxhash64(F.lit(turn), "bucket", "id"))
-                  .groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("size"), F.max(sketched).alias("hub")))
-        seat = F.pmod(F.xxhash64(F.lit(turn), "label"), F.lit(HUBS))
-        several = groups.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-        best = (groups.join(several, "bucket").groupBy("bucket", seat.alias("seat"))
-                .agg(F.min(F.struct("size", "hub")).alias("least")).select("bucket", F.col("least.hub").alias("hub")))
-    return best.select("bucket", F.col("hub.id").alias("hub"), F.col("hub.label").alias("hub_label"), F.col("hub.sketch").alias("hub_sketch"))
-
-
-def candidates(labelled: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Pairs (a, b) of a hub and a member of its bucket with another label whose signatures agree in at least MIN_EQUAL registers."""
-    apart = labelled.join(hubs, "bucket").where("label <> hub_label")
-    equal = F.filter(F.zip_with("sketch", "hub_sketch", lambda x, y: x == y), lambda same: same)
-    return apart.where(F.size(equal) >= MIN_EQUAL).select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")).distinct()
+    groups = labelled.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("size"))
+    largest = groups.groupBy("bucket").agg(F.max(F.struct("size", "label")).alias("top"), F.sum("size").alias("size")).where(F.col("size") > F.col("top.size"))
+    n_top = F.ceil(F.col("top.size") / BLOCK).cast("int")
+    n_rest = F.ceil((F.col("size") - F.col("top.size")) / BLOCK).cast("int")
+    dealt = labelled.join(largest.select("bucket", F.col("top.label").alias("top"), n_top.alias("n_top"), n_rest.alias("n_rest")), "bucket")
+    in_top = F.col("label") == F.col("top")
+    dealt = dealt.withColumn("own", F.pmod(F.hash("id"), F.when(in_top, F.col("n_top")).otherwise(F.col("n_rest"))))
+    block = lambda x, y: F.struct(x.cast("int").alias("x"), y.cast("int").alias("y"))
+    with_top = F.transform(F.sequence(F.lit(0), F.col("n_top") - 1), lambda i: block(i, F.col("own")))
+    others = F.filter(F.sequence(F.lit(0), F.col("n_rest") - 1), lambda i: i != F.col("own"))
+    with_rest = F.transform(others, lambda i: block(-1 - F.least(i, "own"), F.greatest(i, "own")))
+    of_top = F.transform(F.sequence(F.lit(0), F.col("n_rest") - 1), lambda i: block(F.col("own"), i))
+    return dealt.select("bucket", "id", "label", "sketch", F.explode(F.when(in_top, of_top).otherwise(F.concat(with_top, with_rest))).alias("at")).select(
+        "bucket", "at.x", "at.y", "id", "label", "sketch")
+
+
+def block_pairs(nearest: int | None, members: pa.Table) -> pa.Table:
+    """Pairs (a, b) of different labels whose signatures agree in at least MIN_EQUAL registers; with `nearest`, only so many of each member, the closest."""
+    ids, labels = members["id"].to_numpy(), members["label"].to_numpy()
+    sketches = np.ascontiguousarray(members["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, REGISTERS).T)
+    firsts, seconds = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for start in range(0, len(ids), 256):
+        part = slice(start, start + 256)
+        equal = np.zeros((len(ids[part]), len(ids)), np.uint8)
+        for register in sketches:
+            equal += register[part, None] == register
+        equal[labels[part, None] == labels] = 0
+        if nearest and len(ids) > nearest:
+            equal[equal < np.partition(equal, -nearest, axis=1)[:, -nearest, None]] = 0
+            close = equal >= MIN_EQUAL
+            close &= np.cumsum(close, axis=1, dtype=np.int32) <= nearest
+        else:
+            close = equal >= MIN_EQUAL
+        x, y = np.nonzero(close)
+        firsts.append(ids[part][x])
+        seconds.append(ids[y])
+    x, y = np.concatenate(firsts), np.concatenate(seconds)
+    pairs = np.unique(np.stack((np.minimum(x, y), np.maximum(x, y))), axis=1)
+    return pa.table({"a": pairs[0], "b": pairs[1]})
+
+
+def open_pairs(labelled: DataFrame, nearest: int | None) -> DataFrame:
+    def close(members: pa.Table) -> pa.Table:
+        return block_pairs(nearest, members)
+
+    return open_blocks(labelled).groupBy("bucket", "x", "y").applyInArrow(close, "a long, b long").distinct()
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -187,10 +223,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     Equal texts form one text, which its least doc_id stands for.  Texts that share a band of their
     signatures are candidates; in each such bucket all members are held against one hub, the member
     with most company over all its buckets, as copies resemble their original more than one another.
-    Buckets whose members aren't all connected then get many hubs, other ones each turn, until a turn
-    finds no link.  Pairs whose signatures mostly agree are verified on their whole texts.  So the
-    work grows with the members of a bucket and not with their pairs.  Null texts stay alone; rows
-    without a doc_id are left out.
+    In buckets whose members aren't all connected, the signatures of each two members of different groups
+    are then compared.  Pairs that mostly agree are verified on their whole texts, the closest of each member
+    first; once those give no link, all that are left.  So no such pair of a bucket stays unverified unless its
+    texts are connected already.  Null texts stay alone; rows without a doc_id are left out.
     """
     known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     hashed = known.select("doc_id", "text", F.when(F.col("text").isNull(), F.col("doc_id")).otherwise(F.xxhash64("text")).alias("h1"),
@@ -203,22 +239,23 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     company = shared.groupBy(F.col("id").alias("doc_id")).agg(F.sum("size").alias("company"))
     own = signed.join(company, "doc_id").select(F.col("doc_id").alias("id"), "company", "sketch")
     rows = materialize(shared.drop("size").join(own, "id"), "bucket-members")
-    links, labels, tried = None, None, None
-    for turn in count():
+    pairs = tried = materialize(hub_pairs(rows), "near-candidates")
+    links = labels = None
+    nearest: int | None = NEAREST
+    while True:
+        found = verified(pairs, known.toDF("id", "text"))
+        some = not found.isEmpty()
+        if some:
+            links = found if links is None else links.union(found)
+            labels = components(links)
+        if nearest is None:
+            break
+        nearest = NEAREST if some else None
         labelled = rows.withColumn("label", F.col("id"))
         if labels is not None:
             labelled = rows.join(labels.toDF("__id", "label"), F.col("id") == F.col("__id"), "left").withColumn("label", F.coalesce("label", "id"))
-        hubs = materialize(pick_hubs(labelled, turn), "hubs")
-        pairs = candidates(labelled, broadcast_within(hubs, hubs.count(), limit=200_000))
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = materialize(pairs, "near-candidates")
-        tried = pairs if tried is None else tried.union(pairs)
-        found = verified(pairs, known.toDF("id", "text"))
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        labels = components(links)
+        pairs = materialize(open_pairs(labelled, nearest).join(tried, ["a", "b"], "left_anti"), "near-candidates")
+        tried = tried.union(pairs)
     classes = firsts
     if labels is not None:
         classes = firsts.join(labels.toDF("__id", "label"), F.col("id") == F.col("__id"), "left").select("h1", "h2", F.coalesce("label", "id").alias("id"))

@@ -14,14 +14,14 @@ BUCKETS = 10_000
 MIN_WORDS = 20
 DRAWN_PERCENT = 25
 SEED = 7
-# Words: runs of digits, lower-case letters a-z and all characters beyond ASCII.
-FEATURE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What stands between words: runs of all ASCII characters but digits and the letters a-z.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def feature_words(text: Column) -> Column:
     """The words of a text, A-Z in lower case; none for a null text."""
-    found = F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(FEATURE_WORD), F.lit(0))
+    found = F.array_remove(F.split(F.translate(text, UPPER, LOWER), BETWEEN_WORDS), "")
     return F.coalesce(found, F.array().cast("array<string>"))
 
 

@@ -112,6 +112,12 @@ def ingest_meter_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest_batch(b, new_run_dir(spark, "ingest_meter_reports"))
 
 
+def ingest_uploaded_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    from solarledger.plans.ingest import ingest_files
+
+    return ingest_files(Batch(spark, base_dir), new_run_dir(spark, "ingest_uploaded_files"))
+
+
 def apply_generation_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     from solarledger.plans.maintenance import publish_generation
 

@@ -112,18 +112,18 @@ def finish_stats(grouped: DataFrame) -> DataFrame:
         *STATS_COLUMNS, *extra)
 
 
-def month_stats(lines: DataFrame, zone: str = ZONE, fingerprint: bool = False, has_ts: bool = False) -> DataFrame:
+def month_stats(lines: DataFrame, zone: str = ZONE, fingerprint: bool = False, has_ts: bool = False,
+                extra: tuple[Column, ...] = ()) -> DataFrame:
     """One row per (report_id, local month) of raw lines with counts, flags and exact sums.
 
     Lines whose timestamp does not parse fall into a NULL month.  This single
     aggregate drives both report validation and the monthly totals.  With
-    `fingerprint` it also sums the reading hashes (columns h1-h4).
+    `fingerprint` it also sums the reading hashes (columns h1-h4); `extra` adds further aggregates.
     """
     parsed = parse_lines(lines, zone, has_ts)
-    extra = []
     if fingerprint:
         parsed = parsed.select("*", *reading_hashes())
-        extra = [F.sum(h).alias(h) for h in FINGERPRINT]
+        extra = (*extra, *[F.sum(h).alias(h) for h in FINGERPRINT])
     return finish_stats(parsed.groupBy("report_id", "month").agg(*stats_aggregates(), *extra))
 
 
@@ -149,6 +149,27 @@ def report_status(reports: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
+def file_status(files: DataFrame, headers: DataFrame, stats: DataFrame) -> DataFrame:
+    """(report_id, accepted, reason) for every uploaded file.
+
+    A file of which nothing can be read as a table is refused first: 'empty', 'missing_column' or
+    'bad_line' (some line is broken); the checks of report_status follow.  `stats` also counts broken lines.
+    """
+    broken = stats.groupBy("report_id").agg(F.sum("broken").alias("broken"))
+    reason = (
+        F.when(F.col("reason") == "empty", F.col("reason"))
+        .when(F.col("missing_column"), F.lit("missing_column"))
+        .when(F.col("broken") > 0, F.lit("bad_line"))
+        .otherwise(F.col("reason"))
+    )
+    return (
+        report_status(files, stats)
+        .join(headers.select("report_id", "missing_column"), "report_id", "left")
+        .join(broken, "report_id", "left")
+        .select("report_id", reason.isNull().alias("accepted"), reason.alias("reason"))
+    )
+
+
 def accepted_ids(status: DataFrame) -> DataFrame:
     return status.where(F.col("accepted")).select("report_id")
 
@@ -179,20 +200,6 @@ def monthly_energy(stats: DataFrame, status: DataFrame, report_bound: int | None
     )
 
 
-def monthly_from_readings(readings: DataFrame) -> DataFrame:
-    """Monthly totals computed directly from typed readings (same rules as monthly_energy)."""
-    aggs = []
-    for t, s in TYPE_SUFFIX.items():
-        is_t = F.col("energy_type") == F.lit(t)
-        aggs.append(F.when(F.count_if(is_t) > 0, whole_kwh(F.coalesce(F.sum(F.when(is_t, F.col("kwh"))), F.lit(0))))
-                    .alias(f"sum_{s}"))
-    return (
-        readings.groupBy("report_id", month_start(F.col("ts")).alias("month"))
-        .agg(*aggs)
-        .withColumn("pv_generated", F.lit(0).cast("bigint"))
-    )
-
-
 # ---------------------------------------------------------------------------
 # Owner-entered PV generation
 

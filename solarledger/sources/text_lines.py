@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 def numbered_lines(spark: SparkSession, paths: list[str] | str, recursive: bool = False) -> DataFrame:
     """(file_path, file_time, line_no, value) for every line, line_no counted from 1 per file.
 
-    Spark reads a large file as several splits.  Row order inside a split is file
-    order, so lines are numbered inside each (file, split) and offset by the line
-    counts of the file's earlier splits; no task ever holds a whole file.
+    Spark reads a large file as several splits.  The lines of a split come in file order and get
+    consecutive ids, so a line's number is its distance from the split's first id plus the lines of
+    the file's earlier splits.  Only one row per split is shuffled and broadcast, never the lines.
     """
     raw = (
         spark.read.option("recursiveFileLookup", recursive).text(paths)
@@ -23,12 +23,8 @@ def numbered_lines(spark: SparkSession, paths: list[str] | str, recursive: bool
             "value",
         )
     )
-    counts = raw.groupBy("file_path", "split").agg(F.count(F.lit(1)).alias("n"))
+    splits = raw.groupBy("file_path", "split").agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("first"))
     prior = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("file_path", "split", F.coalesce(F.sum("n").over(prior), F.lit(0)).alias("offset"))
-    inner = Window.partitionBy("file_path", "split").orderBy("seq")
-    return (
-        raw.withColumn("pos", F.row_number().over(inner))
-        .join(offsets, ["file_path", "split"], "inner")
-        .select("file_path", "file_time", (F.col("offset") + F.col("pos")).cast("int").alias("line_no"), "value")
-    )
+    starts = splits.select("file_path", "split", (F.coalesce(F.sum("n").over(prior), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return raw.join(F.broadcast(starts), ["file_path", "split"]).select(
+        "file_path", "file_time", (F.col("seq") + F.col("shift")).cast("int").alias("line_no"), "value")

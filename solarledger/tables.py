@@ -32,6 +32,10 @@ INPUT_SCHEMAS = {
     "fetch_ranges": "range_id BIGINT, start_date STRING, end_date STRING",
     "report_deletions": "report_id BIGINT, requested_at TIMESTAMP",
     "owner_closures": "owner_id BIGINT, closed_at TIMESTAMP",
+    "report_files": "report_id BIGINT, owner_id BIGINT, uploaded_at TIMESTAMP, path STRING, description STRING",
+    "report_file_lines": "report_id BIGINT, line_no INT, text STRING",
+    "tariff_history": f"version_id BIGINT, tariff_id BIGINT, tariff_date DATE, {_TERMS_DDL}, entered_at TIMESTAMP, "
+                      "removed_at TIMESTAMP",
 }
 
 STORED_SCHEMAS = {

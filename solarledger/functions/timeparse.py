@@ -44,8 +44,8 @@ def price_wall_clock(text: Column) -> Column:
     return F.when(text.rlike(PRICE_STAMP) & (sec < 60), _stamp(text, sec))
 
 
-def meter_wall_clock(ts_text: Column, zone: str) -> Column:
-    """Instant written with an offset, expressed as wall-clock time of `zone` (TIMESTAMP_NTZ).
+def _meter_utc(ts_text: Column) -> Column:
+    """UTC time (TIMESTAMP_NTZ) of an instant written with an offset.
 
     NULL when the text is not yyyy-MM-ddTHH:mm[:ss] followed by Z or +-HH:mm, or
     is no real time.  After one pattern check every field sits at a fixed
@@ -56,8 +56,18 @@ def meter_wall_clock(ts_text: Column, zone: str) -> Column:
     off = F.when(has_sec, F.substring(ts_text, 20, 6)).otherwise(F.substring(ts_text, 17, 6))
     sign = F.when(F.substring(off, 1, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
     minutes = F.when(off == F.lit("Z"), F.lit(0)).otherwise(sign * (_int(off, 2, 2) * 60 + _int(off, 5, 2)))
-    utc = F.timestamp_add("MINUTE", -minutes, _stamp(ts_text, sec))
-    return F.when(ts_text.rlike(METER_STAMP) & (sec < 60), F.convert_timezone(F.lit("UTC"), F.lit(zone), utc))
+    return F.when(ts_text.rlike(METER_STAMP) & (sec < 60), F.timestamp_add("MINUTE", -minutes, _stamp(ts_text, sec)))
+
+
+def meter_wall_clock(ts_text: Column, zone: str) -> Column:
+    """Instant written with an offset, expressed as wall-clock time of `zone` (TIMESTAMP_NTZ); NULL when malformed."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), _meter_utc(ts_text))
+
+
+def meter_instant(ts_text: Column) -> Column:
+    """Instant written with an offset (TIMESTAMP), whatever the session time zone; NULL when malformed."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, _meter_utc(ts_text)))
 
 
 def month_start(ts: Column) -> Column:

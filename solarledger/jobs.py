@@ -118,6 +118,18 @@ def ingest_uploaded_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest_files(Batch(spark, base_dir), new_run_dir(spark, "ingest_uploaded_files"))
 
 
+def nightly_update(spark: SparkSession, base_dir: str) -> DataFrame:
+    from solarledger.plans.nightly import nightly_update as update
+
+    return update(Batch(spark, base_dir), new_run_dir(spark, "nightly_update"), version="1")
+
+
+def site_energy_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = Batch(spark, base_dir)
+    accepted = b.inputs.meter_reports.join(b.accepted, "report_id", "left_semi")
+    return metering.site_energy_history(b.inputs.meter_lines, accepted, b.report_bound)
+
+
 def apply_generation_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     from solarledger.plans.maintenance import publish_generation
 
@@ -159,6 +171,14 @@ def maintain_default_tariffs(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_default_tariffs(b, new_run_dir(spark, "maintain_default_tariffs"))
 
 
+def tariff_history_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = Batch(spark, base_dir)
+    accepted = b.inputs.meter_reports.join(b.accepted, "report_id", "left_semi")
+    copied = tariffs.tariff_version_at(accepted, b.inputs.tariff_history, b.inputs.rows("tariff_history"))
+    return billing.tariff_history_impact(
+        b.inputs.tariff_history, copied, metering.report_totals(b.monthly_base), b.edits.where("valid"))
+
+
 # ---------------------------------------------------------------------------
 # Plan comparison
 

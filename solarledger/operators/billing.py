@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from solarledger.functions.rounding import max0, no_nan, r2, trunc_long
+from solarledger.functions.rounding import finite, max0, no_nan, r2, trunc_long
 
 BALANCE_COLUMNS = (
     "report_id", "eu_kwh_plan", "eu_kw_plan", "missing_kwh_first", "unused_kwh_first", "eu_buy_first",
@@ -110,3 +110,41 @@ def best_plan_counts(balances: DataFrame) -> DataFrame:
         .select("best_plan", F.coalesce(F.col("reports"), F.lit(0)).cast("bigint").alias("reports"))
         .withColumn("share", F.when(total > 0, F.col("reports") / total))
     )
+
+
+# The tariff terms that each plan's balance depends on.
+PLAN_TERMS = {
+    "first": ("price_kwh", "supplier_price", "sell_price"),
+    "second": ("price_kw", "plant_power", "supplier_price", "sell_price"),
+    "third": ("price_percent", "supplier_price", "sell_price"),
+}
+
+
+def tariff_history_impact(versions: DataFrame, copied: DataFrame, totals: DataFrame, edited: DataFrame) -> DataFrame:
+    """Per tariff version, the reports that copied it and what the three plans cost those whose owners kept it.
+
+    `copied` pairs reports with version_id, NULL for reports uploaded while no version stood: those
+    share one row, with every term 0.  `edited` holds the reports with an edit of their own.
+    """
+    terms = ("price_kwh", "price_kw", "price_percent", "supplier_price", "sell_price", "plant_power")
+    own = copied.join(versions.select("version_id", *terms), "version_id", "left").join(
+        edited.select("report_id", F.lit(True).alias("edited")).distinct(), "report_id", "left")
+    zero = F.col("version_id").isNull()
+    own = own.select("report_id", "version_id", F.col("edited").isNull().alias("kept"),
+                     *[F.when(zero, F.lit(0)).otherwise(F.col(t)).alias(t) for t in terms])
+    costs = []
+    for plan, used in PLAN_TERMS.items():
+        known = F.lit(True)
+        for term in used:
+            known = known & finite(F.col(term))
+        # Balances are whole cents, so their decimal sum is exact in any order.
+        total = F.sum(F.when(F.col("kept") & known, F.col(f"balance_{plan}").try_cast("decimal(20,2)"))).cast("double")
+        costs.append(F.when(F.count_if("kept") == 0, F.lit(0.0)).otherwise(total).alias(f"total_{plan}"))
+    counts = with_plan_balances(totals.join(own, "report_id")).groupBy("version_id").agg(
+        F.count(F.lit(1)).alias("copied"), F.count_if("kept").alias("kept"), *costs)
+    heads = versions.select("version_id", "tariff_id", "tariff_date")
+    numbers = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("copied", "kept")]
+    numbers += [F.when(F.col("copied").isNull(), F.lit(0.0)).otherwise(F.col(f"total_{plan}")).alias(f"total_{plan}") for plan in PLAN_TERMS]
+    unversioned = counts.where(F.col("version_id").isNull())
+    return heads.join(counts, "version_id", "left").unionByName(unversioned, allowMissingColumns=True).select(
+        "version_id", "tariff_id", "tariff_date", *numbers)

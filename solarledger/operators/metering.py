@@ -18,8 +18,8 @@ from solarledger import ENERGY_TYPES, ZONE
 from solarledger.functions.joins import broadcast_within, spread
 from solarledger.functions.ranking import prior_max_in_group
 from solarledger.functions.rounding import whole_kwh
-from solarledger.functions.text import is_plain_decimal, strip_ws
-from solarledger.functions.timeparse import meter_wall_clock, month_start
+from solarledger.functions.text import is_plain_decimal, plain_decimal, strip_ws
+from solarledger.functions.timeparse import meter_instant, meter_wall_clock, month_start
 
 # Column-name suffixes of the four energy types.
 TYPE_SUFFIX = {"P+": "p_plus", "P-": "p_minus", "Q+": "q_plus", "Q-": "q_minus"}
@@ -400,6 +400,29 @@ def report_line_anomalies(lines: DataFrame, reports: DataFrame, zone: str = ZONE
     )
 
 
+def site_energy_history(lines: DataFrame, reports: DataFrame, report_bound: int | None = None) -> DataFrame:
+    """One hourly energy series per metering object, merged from the lines of all `reports`.
+
+    Of the lines for one object, hour and energy type, one with a quantity wins over a blank one,
+    then the latest upload, then the latest line.  The winner is a greatest value, so lines merge in
+    any order, before and after the shuffle, and repeated ones change nothing.  Hours are instants:
+    the two hours of the autumn clock change stay apart.  `distinct_values` counts the different
+    quantities that were given.
+    """
+    uploads = broadcast_within(reports.select("report_id", "uploaded_at"), report_bound)
+    kwh = F.col("kwh")
+    line = F.struct(kwh.isNotNull().alias("given"), "uploaded_at", "report_id", "line_no", "kwh")
+    return (
+        lines.where(F.col("energy_type").isin(*ENERGY_TYPES) & (strip_ws("object_no") != ""))
+        .join(uploads, "report_id")
+        .select("object_no", meter_instant(F.col("ts_text")).alias("hour_start"), "energy_type", "report_id", "uploaded_at",
+                "line_no", plain_decimal("kwh_text", "decimal(14,4)").alias("kwh"))
+        .groupBy("object_no", "hour_start", "energy_type")
+        .agg(F.max(line).alias("best"), F.size(F.collect_set("kwh")).cast("bigint").alias("distinct_values"))
+        .select("object_no", "hour_start", "energy_type", "best.kwh", "best.report_id", "distinct_values")
+    )
+
+
 def approx_hourly_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of hourly import and export per report.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from solarledger.functions.joins import broadcast_within
 from solarledger.functions.rounding import finite
 from solarledger.functions.timeparse import utc_date
 from solarledger.tables import EDITABLE_TERMS, TARIFF_TERMS
@@ -47,6 +48,23 @@ def assign_default_tariff(accepted: DataFrame, tariffs: DataFrame, now: Column)
     return accepted.select("report_id", *cols, now.alias("updated_at"))
 
 
+def tariff_version_at(reports: DataFrame, history: DataFrame, n_versions: int) -> DataFrame:
+    """The default tariff each report copied: (report_id, version_id), NULL when none stood at its upload.
+
+    A version stands from entered_at until just before removed_at.  Of those standing, the one with
+    the greatest date counts (undated ones last), ties by greatest tariff and version id.  The winner
+    of each stretch of time between two changes is worked out first, so that a report meets one row.
+    """
+    changes = history.select(F.explode(F.array("entered_at", "removed_at")).alias("since")).where("since IS NOT NULL").distinct()
+    stands = (F.col("entered_at") <= F.col("since")) & (F.col("removed_at").isNull() | (F.col("since") < F.col("removed_at")))
+    winners = changes.join(broadcast_within(history, n_versions), stands, "left").groupBy("since").agg(
+        F.max(F.struct("tariff_date", "tariff_id", "version_id"))["version_id"].alias("version_id"))
+    until = F.lead("since").over(Window.partitionBy().orderBy("since"))
+    stretches = broadcast_within(winners.withColumn("until", until), 2 * n_versions)
+    within = (F.col("uploaded_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("uploaded_at") < F.col("until")))
+    return reports.join(stretches, within, "left").select("report_id", "version_id")
+
+
 def validate_tariff_edits(edits: DataFrame, accepted: DataFrame) -> DataFrame:
     """Each owner edit with valid and reason: missing_term, negative_plant_power, unknown_report."""
     all_finite = F.lit(True)

@@ -58,10 +58,6 @@ def committed_folder(spark: SparkSession, table: str, key: str | None = None) ->
     return f"{table}/batch={key}/attempt={row.attempt}"
 
 
-def is_complete(spark: SparkSession, table: str) -> bool:
-    return committed_folder(spark, table) is not None
-
-
 def write_once(spark: SparkSession, df: DataFrame, table: str, schema: str,
                partition_by: list[str] | None = None, sort_within: list[str] | None = None) -> DataFrame:
     """Store `df` as `table` unless it is already committed; return the stored table."""
@@ -87,6 +83,21 @@ def read_stored(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder)
 
 
+def publish_version(spark: SparkSession, store: str, version: str) -> None:
+    """Show readers the tables of `version` from now on: one record, so all of them at once.  Repeats do nothing."""
+    log = _commits(spark, store)
+    if log.where(F.col("key") == version).isEmpty():
+        commit_attempt(spark, store, version, version)
+
+
+def read_published(spark: SparkSession, store: str, table: str, schema: str) -> DataFrame:
+    """`table` as of the version published last (see publish_version)."""
+    last = _commits(spark, store).orderBy(F.col("committed_at").desc()).first()
+    if last is None:
+        raise FileNotFoundError(f"nothing published at {store}")
+    return read_stored(spark, f"{store}/version={last.key}/{table}", schema)
+
+
 def write_part(spark: SparkSession, df: DataFrame, table: str, key: str,
                partition_by: list[str] | None = None) -> str:
     """Store `df` as part `key` of `table` unless that part is already committed; return its folder."""

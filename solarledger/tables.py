@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from solarledger.functions.joins import broadcast_within
+
 TARIFF_TERMS = (
     "price_kwh", "price_kw", "price_percent", "supplier_price",
     "supplier_price_day", "supplier_price_night", "sell_price", "plant_power",
@@ -76,6 +78,16 @@ class Inputs:
             self._rows[name] = self.table(name).count()
         return self._rows[name]
 
+    def without_reports(self, requests: str) -> Inputs:
+        """These tables without any row of the reports that the table `requests` names."""
+        left = Inputs(self.spark, self.base_dir)
+        gone = broadcast_within(self.table(requests).select("report_id").distinct(), self.rows(requests))
+        for name in ("meter_reports", "meter_lines", "generation_entries", "tariff_edits"):
+            left._frames[name] = self.table(name).join(gone, "report_id", "left_anti").select(*self.table(name).columns)
+            if name != "meter_lines":
+                left._rows[name] = self.rows(name)
+        return left
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in INPUT_SCHEMAS:
             return self.table(name)

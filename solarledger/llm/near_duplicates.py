@@ -20,10 +20,8 @@ BANDS, ROWS = 16, 4
 REGISTERS = BANDS * ROWS
 # Candidates with fewer equal registers can be left out: at a similarity of 0.8, 51 of 64 are equal on average, with a deviation of 3.2.
 MIN_EQUAL = 40
-# Members of an open bucket that are compared with one another in one task, at most about twice as many.
-BLOCK = 1024
-# Members of other groups that each member is verified against in a turn, until a turn finds no link.
-NEAREST = 4
+# Characters of an open bucket's texts that meet in one task, about twice as many at most; a text counts as a thousand more.
+BLOCK_CHARS = 3_000_000
 CHUNK_CHARS = 1_000_000
 SPACE_CODES = np.array([9, 10, 11, 12, 13, 32], dtype=np.uint32)
 
@@ -96,8 +94,8 @@ def band_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lists = pa.ListArray.from_arrays(ends, bands[has].ravel().view(np.int64))
             lowest = (registers & np.uint64(255)).astype(np.uint8).view(np.int8).ravel()
             sketches = pa.ListArray.from_arrays(np.arange(len(has) + 1, dtype=np.int32) * REGISTERS, lowest)
-            rest = [batch.column(c)[part] for c in ("doc_id", "h1", "h2")]
-            yield pa.RecordBatch.from_arrays([*rest, lists, sketches], ["doc_id", "h1", "h2", "bands", "sketch"])
+            rest = [batch.column(c)[part] for c in ("doc_id", "h1", "h2", "chars")]
+            yield pa.RecordBatch.from_arrays([*rest, lists, sketches], ["doc_id", "h1", "h2", "chars", "bands", "sketch"])
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -160,12 +158,17 @@ def open_blocks(labelled: DataFrame) -> DataFrame:
     """Members of buckets with several labels, dealt to blocks in which each two of different labels meet: bucket, x, y, id, label, sketch.
 
     The largest group of a bucket meets the others only, so its own members cost no comparison.
+    Buckets with the same members in the same groups, as copies have for most bands, count as one.
     """
-    groups = labelled.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("size"))
-    largest = groups.groupBy("bucket").agg(F.max(F.struct("size", "label")).alias("top"), F.sum("size").alias("size")).where(F.col("size") > F.col("top.size"))
-    n_top = F.ceil(F.col("top.size") / BLOCK).cast("int")
-    n_rest = F.ceil((F.col("size") - F.col("top.size")) / BLOCK).cast("int")
-    dealt = labelled.join(largest.select("bucket", F.col("top.label").alias("top"), n_top.alias("n_top"), n_rest.alias("n_rest")), "bucket")
+    groups = labelled.groupBy("bucket", "label").agg(
+        F.count(F.lit(1)).alias("size"), F.sum("chars").alias("chars"),
+        *[F.sum(F.xxhash64(F.lit(salt), "id", "label").cast("decimal(20,0)")).alias(salt) for salt in ("one", "two")])
+    buckets = groups.groupBy("bucket").agg(F.max(F.struct("size", "label", "chars")).alias("top"), F.sum("size").alias("size"),
+                                           F.sum("chars").alias("chars"), F.sum("one").alias("one"), F.sum("two").alias("two"))
+    several = buckets.where(F.col("size") > F.col("top.size")).groupBy("size", "one", "two").agg(F.min(F.struct("bucket", "top", "chars")).alias("b")).select("b.*")
+    n_top = F.ceil(F.col("top.chars") / BLOCK_CHARS).cast("int")
+    n_rest = F.ceil((F.col("chars") - F.col("top.chars")) / BLOCK_CHARS).cast("int")
+    dealt = labelled.select("bucket", "id", "label", "sketch").join(several.select("bucket", F.col("top.label").alias("top"), n_top.alias("n_top"), n_rest.alias("n_rest")), "bucket")
     in_top = F.col("label") == F.col("top")
     dealt = dealt.withColumn("own", F.pmod(F.hash("id"), F.when(in_top, F.col("n_top")).otherwise(F.col("n_rest"))))
     block = lambda x, y: F.struct(x.cast("int").alias("x"), y.cast("int").alias("y"))
@@ -177,42 +180,78 @@ def open_blocks(labelled: DataFrame) -> DataFrame:
         "bucket", "at.x", "at.y", "id", "label", "sketch")
 
 
-def block_pairs(nearest: int | None, members: pa.Table) -> pa.Table:
-    """Pairs (a, b) of different labels whose signatures agree in at least MIN_EQUAL registers; with `nearest`, only so many of each member, the closest."""
-    ids, labels = members["id"].to_numpy(), members["label"].to_numpy()
+class Groups:
+    """Which members of a block are connected so far."""
+
+    def __init__(self, labels: np.ndarray):
+        self.of = np.unique(labels, return_inverse=True)[1].tolist()
+        self.parent = list(range(len(self.of)))
+
+    def find(self, member: int) -> int:
+        at = self.of[member]
+        while self.parent[at] != at:
+            self.parent[at] = at = self.parent[self.parent[at]]
+        return at
+
+    def join(self, a: int, b: int) -> None:
+        self.parent[self.find(a)] = self.find(b)
+
+
+def block_links(members: pa.Table) -> pa.Table:
+    """Links (a, b) that connect the members of a block whose texts are similar, one less than it joins groups.
+
+    Two members of different groups are compared if their signatures agree in at least MIN_EQUAL
+    registers.  One pass over the shingles of the whole block compares a member with all others.
+    """
+    ids, sets = members["id"].to_numpy(), []
+    texts = [t or "" for t in members["text"].to_pylist()]
+    for part in chunks(texts, CHUNK_CHARS):
+        owner, key, weight = weighted_shingles(texts[part])
+        cuts = np.searchsorted(owner, np.arange(1, part.stop - part.start))
+        sets += zip(np.split(key, cuts), np.split(weight, cuts), strict=True)
     sketches = np.ascontiguousarray(members["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, REGISTERS).T)
-    firsts, seconds = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for start in range(0, len(ids), 256):
-        part = slice(start, start + 256)
-        equal = np.zeros((len(ids[part]), len(ids)), np.uint8)
-        for register in sketches:
-            equal += register[part, None] == register
-        equal[labels[part, None] == labels] = 0
-        if nearest and len(ids) > nearest:
-            equal[equal < np.partition(equal, -nearest, axis=1)[:, -nearest, None]] = 0
-            close = equal >= MIN_EQUAL
-            close &= np.cumsum(close, axis=1, dtype=np.int32) <= nearest
-        else:
-            close = equal >= MIN_EQUAL
-        x, y = np.nonzero(close)
-        firsts.append(ids[part][x])
-        seconds.append(ids[y])
-    x, y = np.concatenate(firsts), np.concatenate(seconds)
-    pairs = np.unique(np.stack((np.minimum(x, y), np.maximum(x, y))), axis=1)
-    return pa.table({"a": pairs[0], "b": pairs[1]})
-
-
-def open_pairs(labelled: DataFrame, nearest: int | None) -> DataFrame:
-    def close(members: pa.Table) -> pa.Table:
-        return block_pairs(nearest, members)
-
-    return open_blocks(labelled).groupBy("bucket", "x", "y").applyInArrow(close, "a long, b long").distinct()
+    sizes = np.array([len(keys) for keys, _ in sets])
+    starts = np.cumsum(sizes) - sizes
+    number = np.unique(np.concatenate([keys for keys, _ in sets]), return_inverse=True)[1]
+    repeats = np.array([len(weights) > 0 and weights.max() > 1 for _, weights in sets])
+    own, groups, links = np.zeros(len(number), bool), Groups(members["label"].to_numpy()), []
+    for i in range(len(ids) - 1):
+        close = i + 1 + np.flatnonzero((sketches[:, i, None] == sketches[:, i + 1:]).sum(axis=0) >= MIN_EQUAL)
+        close = [j for j in close.tolist() if groups.find(i) != groups.find(j)]
+        if not close:
+            continue
+        mine = number[starts[i]:starts[i] + sizes[i]]
+        own[mine] = True
+        shared = np.add.reduceat(own[number], starts)[close]
+        own[mine] = False
+        alike = shared / (sizes[i] + sizes[close] - shared)
+        for j, plain in zip(close, alike, strict=True):
+            if groups.find(i) != groups.find(j) and (plain >= THRESHOLD or ((repeats[i] or repeats[j]) and similarity(sets[i], sets[j]) >= THRESHOLD)):
+                groups.join(i, j)
+                links.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def block_level_links(labelled: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between similar texts of different groups that share a bucket, enough to connect all of them.
+
+    Texts travel to the blocks they are compared in, and only links that join two groups come back,
+    so the rows grow with the members of a bucket and not with its pairs.
+    """
+    blocks = materialize(open_blocks(labelled), "near-blocks")
+    return materialize(blocks.join(chosen_texts(blocks.select("id"), texts), "id").groupBy("bucket", "x", "y").applyInArrow(
+        block_links, "a long, b long"), "near-links")
+
+
+def chosen_texts(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of `texts` with one of the ids, stored; other texts aren't shuffled."""
+    needed = materialize(ids.distinct().toDF("__id"), "candidate-ids")
+    return materialize(texts.join(broadcast_within(needed, needed.count(), limit=1_000_000), F.col("id") == F.col("__id")).drop("__id"), "candidate-texts")
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole texts are similar; only texts of documents in a pair are shuffled."""
-    needed = materialize(pairs.select("a").union(pairs.select("b")).distinct().toDF("__id"), "candidate-ids")
-    own = materialize(texts.join(broadcast_within(needed, needed.count(), limit=1_000_000), F.col("id") == F.col("__id")).drop("__id"), "candidate-texts")
+    own = chosen_texts(pairs.select("a").union(pairs.select("b")), texts)
     with_texts = pairs.join(own.toDF("b", "b_text"), "b").join(own.toDF("a", "a_text"), "a").select("a", "b", "a_text", "b_text")
     return materialize(with_texts.mapInArrow(similar_pairs, "a long, b long"), "near-links")
 
@@ -223,39 +262,29 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     Equal texts form one text, which its least doc_id stands for.  Texts that share a band of their
     signatures are candidates; in each such bucket all members are held against one hub, the member
     with most company over all its buckets, as copies resemble their original more than one another.
-    In buckets whose members aren't all connected, the signatures of each two members of different groups
-    are then compared.  Pairs that mostly agree are verified on their whole texts, the closest of each member
-    first; once those give no link, all that are left.  So no such pair of a bucket stays unverified unless its
-    texts are connected already.  Null texts stay alone; rows without a doc_id are left out.
+    In buckets whose members aren't all connected, each two members of different groups are then compared
+    in blocks: pairs whose weighted signatures mostly agree are verified on their whole texts unless they
+    are connected already.  Null texts stay alone; rows without a doc_id are left out.
     """
     known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    hashed = known.select("doc_id", "text", F.when(F.col("text").isNull(), F.col("doc_id")).otherwise(F.xxhash64("text")).alias("h1"),
+    hashed = known.select("doc_id", "text", (F.coalesce(F.length("text"), F.lit(0)) + 1000).alias("chars"), F.when(F.col("text").isNull(), F.col("doc_id")).otherwise(F.xxhash64("text")).alias("h1"),
                           F.when(F.col("text").isNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64(F.lit(1), "text")).alias("h2"))
-    signed = materialize(hashed.mapInArrow(band_hashes, "doc_id long, h1 long, h2 long, bands array<long>, sketch array<tinyint>"), "signatures")
+    signed = materialize(hashed.mapInArrow(band_hashes, "doc_id long, h1 long, h2 long, chars int, bands array<long>, sketch array<tinyint>"), "signatures")
     firsts = materialize(signed.groupBy("h1", "h2").agg(F.min("doc_id").alias("id")), "distinct-texts")
     members = signed.select("doc_id", F.explode("bands").alias("bucket")).join(firsts.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = materialize(members.join(crowded, "bucket").select("bucket", F.col("doc_id").alias("id"), "size"), "buckets")
     company = shared.groupBy(F.col("id").alias("doc_id")).agg(F.sum("size").alias("company"))
-    own = signed.join(company, "doc_id").select(F.col("doc_id").alias("id"), "company", "sketch")
+    own = signed.join(company, "doc_id").select(F.col("doc_id").alias("id"), "company", "sketch", "chars")
     rows = materialize(shared.drop("size").join(own, "id"), "bucket-members")
-    pairs = tried = materialize(hub_pairs(rows), "near-candidates")
-    links = labels = None
-    nearest: int | None = NEAREST
-    while True:
-        found = verified(pairs, known.toDF("id", "text"))
-        some = not found.isEmpty()
-        if some:
-            links = found if links is None else links.union(found)
-            labels = components(links)
-        if nearest is None:
-            break
-        nearest = NEAREST if some else None
-        labelled = rows.withColumn("label", F.col("id"))
-        if labels is not None:
-            labelled = rows.join(labels.toDF("__id", "label"), F.col("id") == F.col("__id"), "left").withColumn("label", F.coalesce("label", "id"))
-        pairs = materialize(open_pairs(labelled, nearest).join(tried, ["a", "b"], "left_anti"), "near-candidates")
-        tried = tried.union(pairs)
+    texts = known.toDF("id", "text")
+    links = verified(materialize(hub_pairs(rows), "near-candidates"), texts)
+    labelled = rows.withColumn("label", F.col("id"))
+    if not links.isEmpty():
+        labels = components(links).toDF("__id", "__label")
+        labelled = labelled.join(labels, F.col("id") == F.col("__id"), "left").withColumn("label", F.coalesce("__label", "label"))
+    links = links.union(block_level_links(labelled, texts))
+    labels = None if links.isEmpty() else components(links)
     classes = firsts
     if labels is not None:
         classes = firsts.join(labels.toDF("__id", "label"), F.col("id") == F.col("__id"), "left").select("h1", "h2", F.coalesce("label", "id").alias("id"))

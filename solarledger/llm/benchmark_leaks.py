@@ -10,7 +10,9 @@ from solarledger.llm.common import let, read, without
 from solarledger.sources.storage import materialize
 
 WINDOW = 8
+# Items of fewer words are searched word for word, those of fewer characters too not at all: they would match anything.
 MIN_WORDS = 5
+MIN_CHARS = 12
 # Units recognised after a number.
 UNITS = (
     "mm cm dm m km in inch inches ft foot feet yd yard yards mile miles mg g kg t oz lb lbs pound pounds ml cl l liter liters litre litres "
@@ -35,6 +37,11 @@ def tokens(marked: Column) -> Column:
     return F.filter(F.split(marked, rf"[^\p{{L}}\p{{N}}_{NAME}{UNIT}]+"), lambda w: w != "")
 
 
+def plain_words(text: Column) -> Column:
+    """The words of a text as they are, in lower case."""
+    return tokens(F.lower(F.regexp_replace(text, r"(\d)[.,](?=\d)", "$1_")))
+
+
 def template(marked: Column) -> Column:
     """Marked text with each slot's value removed: only its type stays."""
     bare = F.regexp_replace(marked, rf"([{NAME}{UNIT}])[\p{{L}}\p{{N}}_]+", "$1")
@@ -53,12 +60,15 @@ def window_hashes(words: Column, width: int) -> Column:
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """One row per template window of each item: width, hash, item_id, n_windows and the window's slots (place, value).
 
-    Items of fewer than WINDOW words form one window; those under MIN_WORDS words and windows with
-    fewer than three literal words would match anything and are left out, unless an item has no other.
+    Items of fewer than WINDOW words form one window, without slots if they have fewer than MIN_WORDS.
+    Windows with fewer than three literal words are left out, unless an item has no other.
     """
-    marked = benchmark.where("item_id is not null and text is not null").select("item_id", marked_words(F.col("text")).alias("m"))
-    worded = marked.select("item_id", tokens(F.col("m")).alias("values"), tokens(template(F.col("m"))).alias("words"))
-    sized = worded.where(F.size("words") >= MIN_WORDS).withColumn("width", F.least(F.size("words"), F.lit(WINDOW)))
+    marked = benchmark.where("item_id is not null and text is not null").select("item_id", "text", marked_words(F.col("text")).alias("m"))
+    worded = marked.select("item_id", "text", tokens(F.col("m")).alias("values"), tokens(template(F.col("m"))).alias("words"))
+    short = worded.where((F.size("words") < MIN_WORDS) & (F.length("text") >= MIN_CHARS)).select(
+        "item_id", F.transform(plain_words(F.col("text")), lambda w: F.lit("")).alias("values"), plain_words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    long = worded.where(F.size("words") >= MIN_WORDS).drop("text")
+    sized = long.union(short).withColumn("width", F.least(F.size("words"), F.lit(WINDOW)))
     windows = sized.select("item_id", "width", "values", "words", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("width") + 1)).alias("at"))
     own = windows.select(
         "item_id", "width", "at", F.slice("words", F.col("at"), F.col("width")).alias("words"), F.slice("values", F.col("at"), F.col("width")).alias("values"))
@@ -71,6 +81,15 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return useful.join(counts, "item_id")
 
 
+def item_templates(items: DataFrame) -> DataFrame:
+    """item_id, template (the least item with the same windows) and answers, a hash of the item's slot values."""
+    slots = F.transform("slots", lambda s: F.struct((F.col("at") + s["place"]).alias("pos"), s["value"].alias("value")))
+    own = items.groupBy("item_id").agg(
+        F.xxhash64(F.sort_array(F.collect_list(F.struct("at", "width", "hash")))).alias("windows"),
+        F.xxhash64(F.sort_array(F.array_distinct(F.flatten(F.collect_list(slots))))).alias("answers"))
+    return own.select("item_id", F.min("item_id").over(Window.partitionBy("windows")).alias("template"), "answers")
+
+
 def occurrences(hits: DataFrame) -> DataFrame:
     """Each window found, once for every `part` of its document that may be one occurrence of the item.
 
@@ -92,14 +111,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5, mi
     at least `min_share` of its distinct windows occur and its slots were filled consistently: at least
     `min_consistency` of its slot values always became the same value, in the whole document or in one
     occurrence that has `min_share` of the windows itself.  `exact` tells items with an exact copy from
-    those only re-parameterised.  Null texts and ids hold no leak; empty tables give no rows.
+    those only re-parameterised.  Items that differ in their slots' values only are searched once, as one
+    template: a document has a row for each of them it copies exactly, else one for the first, so rows
+    grow with what documents hold and not with the items alike.  Null texts and ids hold no leak; empty
+    tables give no rows.
     """
-    items = materialize(benchmark_windows(benchmark), "benchmark-windows")
+    every = materialize(benchmark_windows(benchmark), "benchmark-windows")
+    templates = materialize(item_templates(every), "benchmark-templates")
+    items = materialize(every.join(templates.where("item_id = template").select("item_id"), "item_id", "left_semi"), "benchmark-windows")
     n_items = items.count()
     known = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     widths = [r["width"] for r in items.select("width").distinct().orderBy("width").collect()] or [WINDOW]
+    short = [w for w in widths if w < MIN_WORDS]
     hashes = let(tokens(template(marked_words(F.col("text")))),
-                 lambda words: F.array(*[window_hashes(words, w) for w in widths]))
+                 lambda words: F.array(*[window_hashes(words, w) for w in widths if w >= MIN_WORDS]).cast("array<array<long>>"))
+    if short:
+        hashes = F.concat(let(plain_words(F.col("text")), lambda words: F.array(*[window_hashes(words, w) for w in short])), hashes)
     keys = broadcast_within(items.select("width", "hash").distinct(), n_items)
     per_width = known.select("doc_id", F.posexplode(hashes).alias("nth", "hashes"))
     hits = (per_width.select("doc_id", "nth", F.posexplode("hashes").alias("spot", "hash"))
@@ -113,21 +140,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5, mi
     parts = materialize(occurrences(found.join(leaked.drop("share"), ["doc_id", "item_id"]).select("doc_id", "item_id", "spot", "at", "hash", "n_windows", "slots")), "leak-parts")
     whole = (parts.groupBy(*place).agg((F.count_distinct("hash") / F.first("n_windows")).alias("part_share"))
              .where(F.col("part_share") >= min_share).drop("part_share"))
-    # Only documents with slots to check are tokenised again, now with their values.
+    # Only documents with slots to check are tokenised again, now with their values; the others' texts aren't shuffled.
     slotted = parts.where(F.size("slots") > 0)
-    values = known.join(slotted.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", tokens(marked_words(F.col("text"))).alias("values"))
-    filled = slotted.select(*place, "spot", F.explode("slots").alias("slot")).select(
-        *place, (F.col("spot") + F.col("slot.place")).alias("spot"), F.col("slot.value").alias("asked")).distinct()
-    pairs = filled.join(values, "doc_id").select(*place, "asked", F.get("values", F.col("spot")).alias("given"))
-    by_value = pairs.groupBy(*place, "asked").agg(F.min("given").alias("least"), F.max("given").alias("greatest"))
+    unsure = materialize(slotted.select("doc_id").distinct(), "documents-with-slots")
+    values = known.join(broadcast_within(unsure, unsure.count(), limit=1_000_000), "doc_id", "left_semi").select(
+        "doc_id", tokens(marked_words(F.col("text"))).alias("values"))
+    filled = slotted.select(*place, "spot", "at", F.explode("slots").alias("slot")).select(
+        *place, (F.col("spot") + F.col("slot.place")).alias("spot"), (F.col("at") + F.col("slot.place")).alias("pos"), F.col("slot.value").alias("asked")).distinct()
+    pairs = filled.join(values, "doc_id").select(*place, "asked", "pos", F.get("values", F.col("spot")).alias("given"))
+    by_value = pairs.groupBy(*place, "asked").agg(
+        F.min("given").alias("least"), F.max("given").alias("greatest"), F.collect_set(F.struct("pos", F.col("given").alias("value"))).alias("answers"))
     checked = by_value.groupBy(*place).agg(
         F.avg((F.col("least") == F.col("greatest")).cast("int")).alias("consistency"),
-        F.bool_and((F.col("least") == F.col("asked")) & (F.col("greatest") == F.col("asked"))).alias("exact"))
-    passed = (whole.join(checked, place, "left")
-              .select("doc_id", "item_id", F.coalesce("consistency", F.lit(1.0)).alias("consistency"), F.coalesce("exact", F.lit(True)).alias("exact"))
-              .where(F.col("consistency") >= min_consistency)
-              .groupBy("doc_id", "item_id").agg(F.max("consistency").alias("consistency"), F.bool_or("exact").alias("exact")))
-    return leaked.join(passed, ["doc_id", "item_id"]).select("doc_id", "item_id", "share", "consistency", "exact")
+        F.bool_and((F.col("least") == F.col("asked")) & (F.col("greatest") == F.col("asked"))).alias("exact"),
+        F.xxhash64(F.sort_array(F.flatten(F.collect_list("answers")))).alias("answers"))
+    same = templates.groupBy("template", "answers").agg(F.min("item_id").alias("same"))
+    passed = (whole.join(checked, place, "left").where(F.coalesce("consistency", F.lit(1.0)) >= min_consistency)
+              .withColumnRenamed("item_id", "template").join(broadcast_within(same, n_items), ["template", "answers"], "left")
+              .select("doc_id", "template", F.coalesce("same", "template").alias("item_id"), F.coalesce("consistency", F.lit(1.0)).alias("consistency"),
+                      (F.col("same").isNotNull() | F.coalesce("exact", F.lit(True))).alias("exact"))
+              .groupBy("doc_id", "template", "item_id").agg(F.max("consistency").alias("consistency"), F.bool_or("exact").alias("exact")))
+    best = F.max("exact").over(Window.partitionBy("doc_id", "template"))
+    return (passed.withColumn("best", best).where(F.col("exact") == F.col("best"))
+            .join(leaked.withColumnRenamed("item_id", "template"), ["doc_id", "template"])
+            .select("doc_id", "item_id", "share", "consistency", "exact"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

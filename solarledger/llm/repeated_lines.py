@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from solarledger.functions.joins import broadcast_within
 from solarledger.llm.common import SPACE, free_name, let, read, with_text
 from solarledger.sources.storage import materialize
 
@@ -24,8 +25,8 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> D
     Lines are exploded, normalised and hashed (128 bits).  A key of at least `min_chars` characters
     found in at least `min_docs` distinct documents is dropped everywhere but in the largest doc_id
     that holds it, where all its lines stay.  Counting distinct documents spreads a line held by a
-    third of all documents over all tasks; the later join on the key is one that adaptive execution
-    splits.  Documents without a doc_id are not counted and lose nothing.
+    third of all documents over all tasks.  The shared keys are stored before their lines are looked up:
+    up to a million are broadcast, and beyond that adaptive execution can split the join at a frequent key.  Documents without a doc_id are not counted and lose nothing.
     """
     exploded = docs.where(F.col("doc_id").isNotNull() & (F.length("text") >= min_chars)).select(
         "doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
@@ -33,10 +34,10 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> D
     lines = materialize(
         keyed.select("doc_id", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")),
         "line-keys")
-    shared = (lines.groupBy("h1", "h2")
-              .agg(F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper"))
-              .where(F.col("n_docs") >= min_docs).drop("n_docs"))
-    return (lines.join(shared, ["h1", "h2"]).where(F.col("doc_id") != F.col("keeper"))
+    shared = materialize(
+        lines.groupBy("h1", "h2").agg(F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper"))
+        .where(F.col("n_docs") >= min_docs).drop("n_docs"), "shared-lines")
+    return (lines.join(broadcast_within(shared, shared.count(), limit=1_000_000), ["h1", "h2"]).where(F.col("doc_id") != F.col("keeper"))
             .groupBy("doc_id").agg(F.sort_array(F.collect_set("pos")).alias("dropped")))
 
 

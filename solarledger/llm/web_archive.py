@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from solarledger.functions.joins import broadcast_within
 from solarledger.llm.common import read
 from solarledger.sources.storage import materialize, new_run_dir
 
@@ -38,9 +39,11 @@ def write_archives(captures: DataFrame, folder: str) -> None:
     """
     sized = captures.select("capture_id", "url", F.coalesce("payload", F.lit("")).alias("payload"))
     digested = sized.withColumn("digest", F.sha1(F.col("payload").cast("binary"))).withColumn("bytes", F.octet_length("payload"))
-    held = (digested.where(F.col("bytes") >= MIN_REVISIT_BYTES).groupBy(F.col("digest").alias("__digest"))
-            .agg(F.max("capture_id").alias("holder"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    joined = digested.join(held, F.col("digest") == F.col("__digest"), "left")
+    # Stored first, so that payloads meet it without a shuffle or, beyond a million digests, in a join that can be split at a frequent one.
+    held = materialize(
+        digested.where(F.col("bytes") >= MIN_REVISIT_BYTES).groupBy(F.col("digest").alias("__digest"))
+        .agg(F.max("capture_id").alias("holder"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated-payloads")
+    joined = digested.join(broadcast_within(held, held.count(), limit=1_000_000), F.col("digest") == F.col("__digest"), "left")
     name = lambda kind, of="capture_id": F.concat(F.lit("<urn:capture:"), F.coalesce(F.col(of).cast("string"), F.lit("none")), F.lit(f":{kind}>"))
     revisit = F.col("holder").isNotNull() & ~F.col("holder").eqNullSafe(F.col("capture_id"))
     target = {"WARC-Target-URI": F.regexp_replace("url", r"[\r\n]", "")}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,10 @@ ROUNDS = 8
 BLOCK = 22
 # The 400 years from 1800 have 146,097 = 189 * 773 days; a date is permuted as a pair of numbers below these.
 FIRST_DAY, HIGH, LOW = "1800-01-01", 189, 773
+# Of these days, 88,497 = 9 * 9,833 come after the twelfth of their month, in 4,800 months.
+LATE_HIGH, LATE_LOW, MONTHS = 9, 9_833, 4_800
+# The setting that holds the secret key of the pseudonyms.
+KEY_SETTING = "spark.solarledger.pseudonyms.secret"
 
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
@@ -95,20 +101,42 @@ def card_parts(value: Column) -> Column:
     return F.when(other | is_card(F.regexp_replace(value, r"\D", "")), F.array(value)).otherwise(let(numbers, cut))
 
 
+def move_number(number: Column, high: int, low: int, key: str, kind: str) -> Column:
+    """A Feistel permutation of the numbers below `high` * `low`; null for any other."""
+    def step(s: Column, i: Column) -> Column:
+        upper = (s["high"] + keyed_number(key, F.lit(kind), i, s["low"])) % high
+        return let(upper, lambda h: F.struct(h.alias("high"), ((s["low"] + keyed_number(key, F.lit("day"), i, h)) % low).alias("low")))
+    start = lambda n: F.struct(F.floor(n / low).cast("long").alias("high"), (n % low).cast("long").alias("low"))
+    return let(number, lambda n: F.when(n.between(0, high * low - 1), F.aggregate(
+        F.sequence(F.lit(1), F.lit(ROUNDS)), start(n), step, lambda s: (s["high"] * low + s["low"]).cast("int"))))
+
+
 def date_pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of a date in the format it is written in; null if it is no date of the 400 years."""
+    """The pseudonym of a date in the format it is written in; null if it is no date of the 400 years.
+
+    Dates with slashes may name the month or the day first.  Those that can only be read day first are
+    permuted among themselves, so that no two different texts get the same pseudonym.
+    """
+    first = F.lit(FIRST_DAY).cast("date")
+    read_as = lambda pattern: F.try_to_timestamp(value, F.lit(pattern)).cast("date")
+
     def written(pattern: str) -> Column:
-        day = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-
-        def step(s: Column, i: Column) -> Column:
-            high = (s["high"] + keyed_number(key, F.lit("date"), i, s["low"])) % HIGH
-            return let(high, lambda h: F.struct(h.alias("high"), ((s["low"] + keyed_number(key, F.lit("day"), i, h)) % LOW).alias("low")))
-        start = lambda d: F.struct(F.floor(d / LOW).cast("long").alias("high"), (d % LOW).cast("long").alias("low"))
-        moved = let(day, lambda d: F.when(d.between(0, HIGH * LOW - 1), F.aggregate(
-            F.sequence(F.lit(1), F.lit(ROUNDS)), start(d), step, lambda s: (s["high"] * LOW + s["low"]).cast("int"))))
-        return F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), moved), pattern)
+        return F.date_format(F.date_add(first, move_number(F.datediff(read_as(pattern), first), HIGH, LOW, key, "date")), pattern)
+
+    def late_day(number: Column) -> Column:
+        """The day that has `number` days after the twelfth of a month before it."""
+        before = lambda month: F.datediff(F.add_months(first, month), first) - 12 * month
+        guess = F.floor(number * MONTHS / (LATE_HIGH * LATE_LOW)).cast("int")
+        month = let(guess, lambda m: F.when(before(m + 1) <= number, m + 1).when(before(m) <= number, m).otherwise(m - 1))
+        return F.date_add(first, number + 12 * (month + 1))
+
+    def late_number(day: Column) -> Column:
+        months = (F.year(day) - F.year(first)) * 12 + F.month(day)
+        return F.datediff(day, first) - 12 * months
+
+    day_first = let(move_number(let(read_as("dd/MM/yyyy"), late_number), LATE_HIGH, LATE_LOW, key, "late"), late_day)
     return (F.when(value.contains("-"), written("yyyy-MM-dd")).when(value.contains("."), written("dd.MM.yyyy"))
-            .otherwise(F.coalesce(written("MM/dd/yyyy"), written("dd/MM/yyyy"))))
+            .when(read_as("MM/dd/yyyy").isNotNull(), written("MM/dd/yyyy")).otherwise(F.date_format(day_first, "dd/MM/yyyy")))
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -157,6 +185,16 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     return changed.select("doc_id", "r.text", F.coalesce("r.n_replaced", F.lit(0).cast("long")).alias("n_replaced"))
 
 
-def pseudonym_report(spark: SparkSession, base_dir: str, key: str = "change-this-key") -> DataFrame:
-    """Per document: its text with personal values replaced by pseudonyms, and their number."""
-    return pseudonymise(read(spark, base_dir, "documents"), key)
+def session_key(spark: SparkSession) -> str:
+    """The key that the session's settings name; a session without one gets a random key of its own."""
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
+
+
+def pseudonym_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its text with personal values replaced by pseudonyms, and their number.
+
+    Set KEY_SETTING to a secret of your own to keep pseudonyms the same from one session to the next.
+    """
+    return pseudonymise(read(spark, base_dir, "documents"), session_key(spark))

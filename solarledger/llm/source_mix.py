@@ -102,11 +102,14 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the mix takes, all columns kept, with `copies`, the times each is repeated."""
+    """The documents that the mix takes, all columns kept, with the times each is repeated.
+
+    That column is named `copies`, with underscores in front if the documents have one of that name.  Rows without a doc_id aren't taken.
+    """
     key, copies = free_name(docs, "key"), free_name(docs, "n_copies")
     taken = mix(docs).where("taken > 0").select(F.col("doc_id").alias(key), (F.col("taken") / F.col("size")).cast("int").alias(copies))
     joined = docs.join(taken.distinct(), F.col("doc_id") == F.col(key))
-    return joined.select(*[c for c in docs.columns if c != "copies"], F.col(copies).alias("copies"))
+    return joined.select(*docs.columns, F.col(copies).alias(free_name(docs, "copies")))
 
 
 def source_mix_report(spark: SparkSession, base_dir: str) -> DataFrame:

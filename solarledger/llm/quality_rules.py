@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solarledger.llm.common import let, read, words
@@ -10,8 +12,8 @@ from solarledger.sources.storage import materialize
 
 # Per measure, the spread that is added to that of the group, so that uniform groups don't refuse small differences.
 SLACK = {"symbol_share": 0.05, "dup_line_share": 0.1, "repeat_share": 0.1, "word_length": 1.0}
-# Sketch size: quantiles are exact up to about this many documents a group and within 0.1 % of ranks beyond.
-SKETCH_K = 4096
+# A sketch counts values in buckets whose bounds grow by this share, so quantiles are right within half of it.
+BUCKET_WIDTH = 0.01
 
 
 def repeat_words(word: Column) -> Column:
@@ -49,25 +51,40 @@ def text_measures(docs: DataFrame) -> DataFrame:
                         "w.n_repeat_words", F.col("l.n").alias("n_lines"))
 
 
+def quartiles(sketches: DataFrame, *groups: str) -> DataFrame:
+    """Per group and measure: the number of documents n and the first and third quartile, low and high."""
+    keys = [*groups, "measure"]
+    merged = sketches.groupBy(*keys, "bucket").agg(F.sum("n").alias("n"))
+    ranked = merged.withColumns({
+        "rank": F.sum("n").over(Window.partitionBy(*keys).orderBy("bucket")), "total": F.sum("n").over(Window.partitionBy(*keys)),
+        "value": F.when(F.col("bucket").isNull(), 0.0).otherwise(F.exp((F.col("bucket") + 0.5) * math.log1p(BUCKET_WIDTH)))})
+    at = lambda share: F.min(F.when(F.col("rank") >= share * F.col("total"), F.col("value")))
+    return ranked.groupBy(*keys).agg(F.max("total").alias("n"), at(0.25).alias("low"), at(0.75).alias("high"))
+
+
 def adaptive_limits(measured: DataFrame, min_docs: int = 100, reach: float = 3.0) -> DataFrame:
     """Lower and upper limits of each measure per language and source.
 
-    Quantile sketches are built per language and source.  Those of a language are merged for its
+    Quantile sketches are built per language and source: counts of documents by buckets of relative
+    width, which merge by addition and come out the same in every run.  Those of a language are merged for its
     sources with fewer than `min_docs` documents.  A limit lies `reach` interquartile ranges (and the
     measure's slack) outside the quartiles, so it follows the group and refuses no fixed share of it.
     """
-    sketches = [F.kll_sketch_agg_double(m, F.lit(SKETCH_K)).alias(m) for m in SLACK]
-    groups = measured.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *sketches)
-    groups = materialize(groups, "quality-sketches")
-    langs = groups.groupBy(F.col("lang").alias("__lang")).agg(*[F.kll_merge_agg_double(m, F.lit(SKETCH_K)).alias(f"all_{m}") for m in SLACK])
-    joined = groups.join(langs, F.col("lang").eqNullSafe(F.col("__lang")))
+    bucket = lambda m: F.when(F.col(m) > 0, F.floor(F.log(m) / math.log1p(BUCKET_WIDTH)).cast("int"))
+    values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), bucket(m).alias("bucket")) for m in SLACK]))
+    sketches = materialize(
+        measured.select("lang", "source", values.alias("v")).groupBy("lang", "source", "v.measure", "v.bucket").agg(F.count(F.lit(1)).alias("n")),
+        "quality-sketches")
+    langs = quartiles(sketches, "lang").select(
+        F.col("lang").alias("__lang"), F.col("measure").alias("__measure"), F.col("low").alias("all_low"), F.col("high").alias("all_high"))
+    joined = quartiles(sketches, "lang", "source").join(langs, F.col("lang").eqNullSafe(F.col("__lang")) & (F.col("measure") == F.col("__measure")))
+    low, high = (F.when(F.col("n") >= min_docs, F.col(q)).otherwise(F.col(f"all_{q}")) for q in ("low", "high"))
+    of = lambda m, value: F.max(F.when(F.col("measure") == m, value))
     limits = []
     for m, slack in SLACK.items():
-        sketch = F.when(F.col("n") >= min_docs, F.col(m)).otherwise(F.col(f"all_{m}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         margin = (high - low + slack) * reach
-        limits += [(low - margin).alias(f"low_{m}"), (high + margin).alias(f"high_{m}")]
-    return joined.select("lang", "source", *limits)
+        limits += [of(m, low - margin).alias(f"low_{m}"), of(m, high + margin).alias(f"high_{m}")]
+    return joined.groupBy("lang", "source").agg(*limits)
 
 
 def judge_quality(docs: DataFrame, min_words: int = 50) -> DataFrame:

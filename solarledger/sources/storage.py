@@ -11,12 +11,17 @@ committed, so a rerun or a resumed run stores no row twice.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "key STRING, attempt STRING, committed_at TIMESTAMP"
+# Buckets of tables that are changed by key: a change to one key rewrites about this share of the table.
+BUCKETS = 1024
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -126,6 +131,37 @@ def read_parts(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return parts.join(first, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
+def bucket_of(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def replace_buckets(df: DataFrame, table: str, key: str, buckets: Collection[int] = range(BUCKETS)) -> None:
+    """Make `df` the whole content of `buckets` of the table, which is split by the hash of `key`.
+
+    The other buckets keep their files.  The new files are named in the commit log at once, so a reader sees
+    all of the change or nothing of it.  A bucket with a very frequent key is written by several tasks.
+    """
+    spark, attempt = df.sparkSession, uuid.uuid4().hex[:12]
+    df.withColumn("bucket", bucket_of(key)).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{table}/attempt={attempt}")
+    (spark.createDataFrame([(str(b), attempt) for b in buckets], "key STRING, attempt STRING").coalesce(1)
+     .withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(f"{table}/_commits"))
+
+
+def read_buckets(spark: SparkSession, table: str, schema: str, buckets: Collection[int] = range(BUCKETS)) -> DataFrame:
+    """The current content of `buckets` of a table written by replace_buckets; other files aren't read."""
+    latest = _commits(spark, table).groupBy("key").agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
+    places: dict[str, list[int]] = {}
+    for row in latest.collect():  # one row per bucket
+        if int(row.key) in buckets:
+            places.setdefault(row.attempt, []).append(int(row.key))
+    current = reduce(or_, ((F.col("attempt") == a) & F.col("bucket").isin(b) for a, b in places.items()), F.lit(False))
+    return spark.read.schema(f"{schema}, attempt STRING, bucket INT").parquet(table).where(current).drop("attempt", "bucket")
+
+
+def has_buckets(spark: SparkSession, table: str) -> bool:
+    return not _commits(spark, table).isEmpty()
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None) -> None:
     """Write `df` as a new Parquet table at `path`, which must not exist yet."""

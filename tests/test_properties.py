@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from solarledger import jobs
 from solarledger.functions.rounding import r2
 from solarledger.operators import billing, spot
-from solarledger.sources.storage import read_stored
+from solarledger.sources.storage import read_buckets, read_stored, replace_buckets
 from solarledger.tables import STORED_SCHEMAS
 from tests.compare import normalized
 from tests.conftest import sf_dir, write_tables
@@ -103,16 +103,41 @@ def test_delete_leaves_no_orphans(spark, tmp_path):
     from solarledger.batch import Batch
     from solarledger.plans.maintenance import publish_deletions
 
-    base = sf_dir("odd")
+    base = sf_dir("sf0.001")
     out = tmp_path / "deleted"
-    kept = publish_deletions(Batch(spark, base), str(out))
+    batch = Batch(spark, base)
+    kept = publish_deletions(batch, str(out))
     gone = {r.report_id for r in spark.read.parquet(f"{base}/report_deletions.parquet").collect()}
     assert not gone & {r.report_id for r in kept.collect()}
     for name in ("readings", "monthly", "report_tariffs"):
-        stored = read_stored(spark, str(out / name), STORED_SCHEMAS[name])
+        stored = read_buckets(spark, str(out / name), STORED_SCHEMAS[name])
         ids = {r.report_id for r in stored.select("report_id").distinct().collect()}
-        assert not ids & gone
+        assert ids and not ids & gone
         assert ids <= {r.report_id for r in kept.collect()}
+        others = getattr(batch, name).select(stored.columns).where(~F.col("report_id").isin(list(gone)))
+        assert normalized(stored.collect()) == normalized(others.collect())
+
+
+def test_deleting_a_report_rewrites_its_own_bucket_only(spark, tmp_path):
+    from solarledger.plans.maintenance import REPORT_TABLES, delete_stored_reports
+
+    rows = {
+        "readings": [(i, h) for i in range(40) for h in range(3)], "monthly": [(i, 0) for i in range(40)], "report_tariffs": [(i, 0) for i in range(0, 40, 2)]}
+    for name in REPORT_TABLES:
+        fields = STORED_SCHEMAS[name].split(", ")
+        table = spark.createDataFrame(rows[name], "report_id BIGINT, n INT").select(
+            "report_id", *[F.lit(None).cast(f.split(" ", 1)[1]).alias(f.split()[0]) for f in fields if not f.startswith("report_id ")])
+        replace_buckets(table, str(tmp_path / name), "report_id")
+    read = lambda name: read_buckets(spark, str(tmp_path / name), STORED_SCHEMAS[name])
+    files = lambda name: {r[0] for r in read(name).select(F.input_file_name()).distinct().collect()}
+    before = {name: files(name) for name in REPORT_TABLES}
+    for _ in range(2):  # the second time changes nothing
+        delete_stored_reports(spark, str(tmp_path), spark.createDataFrame([(7,), (7,), (99,)], "report_id BIGINT"))
+        for name in REPORT_TABLES:
+            ids = [r.report_id for r in read(name).collect()]
+            assert sorted(ids) == [i for i, _ in rows[name] if i != 7]
+            assert len(before[name] - files(name)) == (name != "report_tariffs")
+            assert len(list((tmp_path / name).glob("attempt=*"))) == (1 if name == "report_tariffs" else 2)
 
 
 def test_ingest_rerun_and_resume_store_the_same_tables(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 import pytest
@@ -9,12 +10,12 @@ from pyspark.sql import functions as F
 
 from solarledger import jobs
 from solarledger.streaming.generation_updates import run_generation_updates
-from solarledger.streaming.meter_ingest import rejected_reports, run_meter_ingest
+from solarledger.streaming.meter_ingest import published_readings, rejected_reports, run_meter_ingest
 from solarledger.streaming.net_billing import run_net_billing
 from solarledger.streaming.spot_refresh import run_spot_refresh, spot_log
 from solarledger.tables import INPUT_SCHEMAS
 from tests.compare import normalized
-from tests.conftest import sf_dir
+from tests.conftest import frame, sf_dir
 
 BASE = sf_dir("odd")
 
@@ -65,6 +66,28 @@ def test_meter_ingest_resumes_to_batch_result(spark, tmp_path):
     assert same(again, result)
 
 
+def test_meter_ingest_publishes_only_the_readings_of_new_or_longer_reports(spark, tmp_path):
+    hour = lambda report, n: (report, n, "s", f"2023-06-01T{n:02}:00:00+03:00", "P+", "1.5", "10")
+    pieces = {"first": [hour(1, 1), hour(2, 1), hour(3, 1)], "second": [hour(2, 2), hour(4, 1)]}
+    for name, rows in pieces.items():
+        rows = rows + [(r[0], 50, "s", r[3], kind, "1", "10") for r in rows if r[1] == 1 for kind in ("P-", "Q+", "Q-")]
+        frame(spark, "meter_lines", rows).coalesce(1).write.parquet(str(tmp_path / name))
+    frame(spark, "meter_reports", [(i, 1, dt.datetime(2023, 7, 1), "a", None) for i in (1, 2, 4)]).coalesce(1).write.parquet(str(tmp_path / "reports"))
+    run = lambda: run_meter_ingest(spark, "", str(tmp_path / "work"), lines_path=str(tmp_path / "lines"), reports_path=str(tmp_path / "reports"))
+    counts = lambda: {r.report_id: r["count"] for r in published_readings(spark, str(tmp_path / "work")).groupBy("report_id").count().collect()}
+    parts = lambda: {p.name: {f.report_id for f in spark.read.parquet(str(p)).select("report_id").collect()} for p in (tmp_path / "work/published_readings").glob("batch=*")}
+    feed([tmp_path / "first"], tmp_path / "lines")
+    run()
+    assert counts() == {1: 4, 2: 4}
+    first = parts()
+    feed([tmp_path / "second"], tmp_path / "lines")
+    run()
+    assert counts() == {1: 4, 2: 5, 4: 4}
+    assert sorted(map(sorted, parts().values())) == [[1, 2], [2, 4]]
+    run()
+    assert len(parts()) == 2 and first.items() <= parts().items()
+
+
 def test_spot_refresh_in_load_order_with_restart(spark, tmp_path):
     files = spark.read.schema(INPUT_SCHEMAS["price_files"]).parquet(f"{BASE}/price_files.parquet")
     ordered = [r.file_path for r in files.groupBy("file_path").agg(F.min("loaded_at").alias("t"))

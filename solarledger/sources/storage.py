@@ -11,17 +11,20 @@ committed, so a rerun or a resumed run stores no row twice.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import reduce
 from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COMMIT_SCHEMA = "key STRING, attempt STRING, committed_at TIMESTAMP"
 # Buckets of tables that are changed by key: a change to one key rewrites about this share of the table.
 BUCKETS = 1024
+# Stands between the first and the last key in the key of a merged part.
+MERGED = ".."
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -118,17 +121,43 @@ def write_part(spark: SparkSession, df: DataFrame, table: str, key: str,
     return folder
 
 
+def current_parts(spark: SparkSession, table: str) -> dict[str, str]:
+    """Key and attempt of the committed parts that make up `table`, leaving out those merged into a larger one."""
+    first: dict[str, str] = {}
+    for row in _commits(spark, table).orderBy("committed_at", "attempt").collect():  # one short row per part
+        first.setdefault(row.key, row.attempt)
+    spans = [(key.split(MERGED)[0], key.split(MERGED)[-1], key) for key in first]
+    spans.sort(key=lambda span: span[1], reverse=True)
+    spans.sort(key=lambda span: span[0])  # a merged part now stands before all that it holds
+    current, covered = {}, ""
+    for _, last, key in spans:
+        if last > covered:
+            current[key], covered = first[key], last
+    return current
+
+
 def read_parts(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All committed parts of `table`, with their key as column `batch`; empty when none exist."""
+    """All current parts of `table`, with their key as column `batch`; empty when none exist.
+
+    Only the folders of these parts are listed and read.
+    """
     full = f"{schema}, batch STRING"
-    try:
-        parts = spark.read.schema(f"{full}, attempt STRING").parquet(table)
-    except AnalysisException:
+    folders = [f"{table}/batch={key}/attempt={attempt}" for key, attempt in current_parts(spark, table).items()]
+    if not folders:
         return spark.createDataFrame([], full)
-    first = (_commits(spark, table).groupBy("key")
-             .agg(F.min_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
-             .withColumnRenamed("key", "batch"))
-    return parts.join(first, ["batch", "attempt"], "left_semi").drop("attempt")
+    return spark.read.schema(f"{full}, attempt STRING").option("basePath", table).parquet(*folders).drop("attempt")
+
+
+def merge_parts(spark: SparkSession, table: str, schema: str, first: str, last: str,
+                combine: Callable[[DataFrame], DataFrame], partition_by: list[str] | None = None) -> None:
+    """Replace the parts with keys from `first` to `last` by one part that holds `combine` of their rows.
+
+    One record in the commit log makes the change, so readers see either the old parts or the new one.  The old
+    files stay for DataFrames that still read them.  Ranges merged later must hold earlier ones whole.
+    """
+    rows = read_parts(spark, table, schema).where(F.col("batch").between(first, last))
+    merged = combine(rows).select(*[F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)])
+    write_part(spark, merged.hint("rebalance", *(partition_by or [])), table, f"{first}{MERGED}{last}", partition_by)
 
 
 def bucket_of(key: str) -> Column:

@@ -14,6 +14,9 @@ applies them in a fixed order:
    prices, plus the earlier hours of energy at each changed price, less their
    value at the price it replaces.
 
+Every 16 batches the parts stored so far are merged, hour by hour and month by month, so that
+many small batches don't leave many small files to read.
+
 So the sum of the deltas is exactly the value of all readings at the current prices.  Monthly
 energy per hour is an exact decimal sum, so valuing the sum equals summing
 the values.
@@ -32,8 +35,8 @@ from solarledger.functions.timeparse import month_start
 from solarledger.operators import metering, settlement
 from solarledger.operators.metering import KWH_UNITS
 from solarledger.operators.spot import valid_spot_lines
-from solarledger.streaming.common import batch_key, read_parts, run_until_caught_up, start_foreach, stream_table, \
-    write_batch
+from solarledger.streaming.common import batch_key, merge_batches, read_parts, run_until_caught_up, start_foreach, \
+    stream_table, write_batch
 from solarledger.streaming.meter_ingest import STATS_SCHEMA
 from solarledger.tables import INPUT_SCHEMAS
 
@@ -118,8 +121,35 @@ def stats_from_hourly(hourly: DataFrame) -> DataFrame:
     return metering.finish_stats(hourly.groupBy("report_id", "month").agg(*aggs))
 
 
+def _sums(parts: DataFrame, keys: list[str], *columns: str) -> DataFrame:
+    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in columns])
+
+
+def merged_hourly(parts: DataFrame) -> DataFrame:
+    return _sums(parts, ["report_id", "ts", "energy_type", "month"], "rows", "bad_num", "units")
+
+
+def merged_values(parts: DataFrame) -> DataFrame:
+    return _sums(parts, ["report_id", "month"], "v_in", "v_out", "priced_rows")
+
+
+def merged_stats(parts: DataFrame) -> DataFrame:
+    sums = [c for c in metering.STATS_COLUMNS if c not in ("report_id", "month", "min_ts", "max_ts")]
+    return parts.groupBy("report_id", "month").agg(
+        *[F.sum(c).alias(c) for c in sums], F.min("min_ts").alias("min_ts"), F.max("max_ts").alias("max_ts"))
+
+
+def merge_earlier_batches(spark: SparkSession, work_dir: str, batch_id: int) -> None:
+    merge_batches(spark, f"{work_dir}/catalogue", INPUT_SCHEMAS["meter_reports"], batch_id, lambda parts: parts)
+    merge_batches(spark, f"{work_dir}/prices", PRICES_SCHEMA, batch_id, first_prices)
+    merge_batches(spark, f"{work_dir}/hourly", HOURLY_SCHEMA, batch_id, merged_hourly, partition_by=["month"])
+    merge_batches(spark, f"{work_dir}/stats", STATS_SCHEMA, batch_id, merged_stats)
+    merge_batches(spark, f"{work_dir}/values", VALUES_SCHEMA, batch_id, merged_values)
+
+
 def process_batch(spark: SparkSession, df: DataFrame, batch_id: int, work_dir: str, zone: str) -> None:
     key = batch_key(batch_id)
+    merge_earlier_batches(spark, work_dir, batch_id)
     df = spread(df).persist()
     try:
         write_batch(df.where(F.col("kind") == "report").select(*_REPORT), f"{work_dir}/catalogue", batch_id)
@@ -162,20 +192,14 @@ def start_net_billing_stream(spark: SparkSession, paths: dict[str, str], work_di
 
 def current_net_billing(spark: SparkSession, work_dir: str) -> DataFrame:
     """The statement of net_billing over everything processed so far."""
-    parts = read_parts(spark, f"{work_dir}/stats", STATS_SCHEMA)
-    stats = parts.groupBy("report_id", "month").agg(
-        *[F.sum(c).alias(c) for c in ("lines", "bad_ts", "bad_num", "n_p_plus", "n_p_minus", "n_q_plus", "n_q_minus")],
-        *[F.sum(c).alias(c) for c in ("kwh_p_plus", "kwh_p_minus", "kwh_q_plus", "kwh_q_minus")],
-        F.min("min_ts").alias("min_ts"), F.max("max_ts").alias("max_ts"),
-    )
+    stats = merged_stats(read_parts(spark, f"{work_dir}/stats", STATS_SCHEMA))
     catalogue = read_parts(spark, f"{work_dir}/catalogue", INPUT_SCHEMAS["meter_reports"]).drop("batch")
     status = metering.report_status(catalogue, stats)
     accepted = metering.accepted_ids(status)
     series = first_prices(read_parts(spark, f"{work_dir}/prices", PRICES_SCHEMA)).select("ts", "price", "file_path")
     accepted_stats = stats.where(F.col("month").isNotNull()).join(accepted, "report_id", "left_semi")
     coverage = settlement.report_coverage(accepted_stats, series)
-    values = read_parts(spark, f"{work_dir}/values", VALUES_SCHEMA).groupBy("report_id", "month").agg(
-        F.sum("v_in").alias("v_in"), F.sum("v_out").alias("v_out"), F.sum("priced_rows").alias("priced_rows"))
+    values = merged_values(read_parts(spark, f"{work_dir}/values", VALUES_SCHEMA))
     active = accepted_stats.select(
         "report_id", "month", (F.col("n_p_plus") + F.col("n_p_minus")).alias("active_rows")
     ).where(F.col("active_rows") > 0)

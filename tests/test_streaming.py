@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from solarledger import jobs
+from solarledger.sources.storage import MERGED, current_parts, merge_parts, read_parts, write_part
+from solarledger.streaming import common
 from solarledger.streaming.generation_updates import run_generation_updates
 from solarledger.streaming.meter_ingest import published_readings, rejected_reports, run_meter_ingest
 from solarledger.streaming.net_billing import run_net_billing
@@ -157,3 +159,43 @@ def test_net_billing_ignores_how_price_lines_arrive(spark, tmp_path):
 
 def _table_of(part: Path) -> str:
     return part.name.rsplit("-", 1)[0]
+
+
+def test_small_batches_are_merged(spark, tmp_path, monkeypatch):
+    """Merged in pairs, the parts to read grow with the logarithm of the number of batches."""
+    monkeypatch.setattr(common, "MERGE_PARTS", 2)
+    src = {n: tmp_path / f"{n}-in" for n in ("meter_lines", "meter_reports", "price_files")}
+    for name, pieces in (("meter_lines", 6), ("meter_reports", 2), ("price_files", 3)):
+        feed(split_table(spark, name, tmp_path, pieces), src[name])
+    work = tmp_path / "work"
+    result = run_net_billing(spark, None, str(work), max_files_per_trigger=1, paths={n: str(p) for n, p in src.items()})
+    assert same(result, jobs.net_billing(spark, BASE))
+    batches = len([p for p in (work / "hourly").glob("batch=*") if MERGED not in p.name])
+    assert batches >= 4
+    for table in ("catalogue", "prices", "hourly", "stats", "values"):
+        assert len(current_parts(spark, str(work / table))) <= batches.bit_length()
+
+
+def test_merged_part_replaces_its_parts_at_once(spark, tmp_path):
+    table, schema = str(tmp_path / "t"), "k INT, n BIGINT"
+    for i in range(5):
+        write_part(spark, spark.createDataFrame([(1, i), (i, 1)], schema), table, f"{i}")
+
+    def total(parts):
+        return parts.groupBy("k").agg(F.sum("n").alias("n"))
+
+    def content():
+        return {r.k: r.n for r in total(read_parts(spark, table, schema)).collect()}
+
+    before = content()
+
+    def fails(parts):
+        return parts.select("k", F.raise_error(F.lit("stopped midway")).alias("n"))
+
+    with pytest.raises(Exception, match="stopped midway"):
+        merge_parts(spark, table, schema, "0", "1", fails)
+    assert content() == before and len(current_parts(spark, table)) == 5
+    for first, last, left in (("0", "1", 4), ("2", "3", 3), ("0", "3", 2), ("0", "3", 2)):
+        merge_parts(spark, table, schema, first, last, total)
+        assert content() == before and len(current_parts(spark, table)) == left
+    assert read_parts(spark, table, schema).count() == 6

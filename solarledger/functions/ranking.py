@@ -63,3 +63,30 @@ def prior_max_in_group(
         .withColumn(name, F.greatest("__carry", "__inner"))
         .drop(b, "__inner", "__carry")
     )
+
+
+def median_in_group(df: DataFrame, group: list[str], value: str, bucket_width: float) -> DataFrame:
+    """The exact median of the number `value` per group, as column `median`; of an even count, the middle two's mean.
+
+    Equal values are counted together, and counts per bucket of values show which buckets hold the middle: only
+    the values in those are put in order.
+    """
+    b = "__bucket"
+    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("__n")).withColumn(
+        b, F.floor(F.col(value) / F.lit(bucket_width)))
+    whole = Window.partitionBy(*group)
+    upto = whole.orderBy(b).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    low, high = F.floor((F.col("__all") + 1) / 2), F.floor(F.col("__all") / 2) + 1
+    buckets = (
+        counts.groupBy(*group, b).agg(F.sum("__n").alias("__size"))
+        .select(*group, b, "__size", F.sum("__size").over(upto).alias("__end"), F.sum("__size").over(whole).alias("__all"))
+        .where((F.col("__end") >= low) & (F.col("__end") - F.col("__size") < high))
+        .select(*group, b, "__all", (F.col("__end") - F.col("__size")).alias("__before"))
+    )
+    inner = Window.partitionBy(*group, b).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        counts.join(buckets, [*group, b])
+        .withColumn("__end", F.col("__before") + F.sum("__n").over(inner))
+        .where((F.col("__end") >= low) & (F.col("__end") - F.col("__n") < high))
+        .groupBy(*group).agg(((F.min(value) + F.max(value)) / 2).alias("median"))
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from solarledger.batch import Batch
 from solarledger.functions.joins import broadcast_within
-from solarledger.operators import billing, metering, reports, settlement, spot, tariffs
+from solarledger.operators import billing, metering, plants, reports, settlement, spot, tariffs
 from solarledger.operators.estimate import estimate_missing_generation as _estimate
 from solarledger.sources.storage import materialize, new_run_dir
 
@@ -295,6 +295,30 @@ def net_billing_vs_plans(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def owner_monthly_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = Batch(spark, base_dir)
+    # One pass over the lines serves validation, months, settlement and the search for repeated uploads.
+    settled = settlement.month_settlement(b.inputs.meter_lines, b.series, b.price_bound, b.zone, fingerprint=True)
+    b.stats = b.settled = materialize(settled, "owner_months")
+    prints = b.stats.where(F.col("month").isNotNull()).select("report_id", F.col("lines").alias("n"), *metering.FINGERPRINT)
+    copies = reports.repeated_uploads(prints, b.inputs.meter_reports, b.accepted)
+    return billing.owner_monthly_dashboard(
+        b.inputs.meter_reports, copies, b.monthly_base, b.net_billing, b.report_tariffs)
+
+
+# ---------------------------------------------------------------------------
+# Plants
+
+
+def simulate_battery(spark: SparkSession, base_dir: str) -> DataFrame:
+    return plants.simulate_battery(Batch(spark, base_dir).priced)
+
+
+def find_plant_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    daily = materialize(plants.daily_export(Batch(spark, base_dir).readings), "daily_export")
+    return plants.find_plant_outages(daily)
+
+
 # ---------------------------------------------------------------------------
 # Spot prices
 
@@ -391,5 +415,5 @@ def stream_generation_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "Batch", "broadcast_within", "billing", "metering", "reports",
+    "DataFrame", "SparkSession", "F", "Batch", "broadcast_within", "billing", "metering", "plants", "reports",
     "settlement", "spot", "tariffs", "new_run_dir", "annotations"}]

@@ -148,3 +148,30 @@ def tariff_history_impact(versions: DataFrame, copied: DataFrame, totals: DataFr
     unversioned = counts.where(F.col("version_id").isNull())
     return heads.join(counts, "version_id", "left").unionByName(unversioned, allowMissingColumns=True).select(
         "version_id", "tariff_id", "tariff_date", *numbers)
+
+
+def owner_monthly_dashboard(reports: DataFrame, copies: DataFrame, monthly: DataFrame, net_billing: DataFrame,
+                            report_tariffs: DataFrame) -> DataFrame:
+    """Per owner and month: energy, the balance at spot prices and that of each report's cheapest plan in that month.
+
+    `copies` is the result of repeated_uploads: of equal uploads only the first counts.  Each report's month is
+    costed by itself, so the least balances of a year's months need not belong to one plan.  A month's plan
+    balance is NULL if a report has none, and its spot balance is NULL if there are no prices at all.
+    """
+    later = copies.where(F.col("report_id") != F.col("first_report_id"))
+    owned = reports.where(F.col("owner_id").isNotNull()).select("report_id", "owner_id").join(later, "report_id", "left_anti")
+    months = monthly.join(owned, "report_id").select(
+        "owner_id", "report_id", "month", F.col("sum_p_plus").alias("total_p_plus"),
+        F.col("sum_p_minus").alias("total_p_minus"), F.lit(1).alias("month_count"))
+    spot = net_billing.where(F.col("month").isNotNull()).select(
+        "report_id", "month", (F.col("p_plus") + F.col("p_minus")).alias("spot"), "unpriced_rows")
+    costed = with_plan_balances(months.join(report_tariffs, "report_id", "left")).withColumn(
+        "least", F.least("balance_first", "balance_second", "balance_third"))
+    return costed.join(spot, ["report_id", "month"], "left").groupBy("owner_id", "month").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.sum("total_p_plus").alias("import_kwh"),
+        F.sum("total_p_minus").alias("export_kwh"),
+        r2(F.sum("spot")).alias("spot_balance"),
+        F.sum("unpriced_rows").alias("unpriced_rows"),
+        F.when(F.count("least") == F.count(F.lit(1)), r2(F.sum("least"))).alias("plan_balance"),
+    )

@@ -38,16 +38,18 @@ def priced_readings(readings: DataFrame, series: DataFrame, series_bound: int |
     )
 
 
-def month_settlement(lines: DataFrame, series: DataFrame, series_bound: int | None, zone: str) -> DataFrame:
+def month_settlement(lines: DataFrame, series: DataFrame, series_bound: int | None, zone: str,
+                     fingerprint: bool = False) -> DataFrame:
     """Month statistics of raw lines together with their spot value, in one pass over the lines.
 
     Every line is parsed once and looked up in the broadcast price series; the
     per-(report, month) aggregate carries the validation statistics of
     month_stats plus exact import and export values, unpriced rows, and the
     energy and value of the rows that have both a price and a quantity.
-    Rejected reports are dropped afterwards, from this small aggregate.
+    Rejected reports are dropped afterwards, from this small aggregate.  With
+    `fingerprint` it also sums the reading hashes, as month_stats does.
     """
-    from solarledger.operators.metering import finish_stats, parse_lines, stats_aggregates
+    from solarledger.operators.metering import FINGERPRINT, finish_stats, parse_lines, reading_hashes, stats_aggregates
 
     prices = broadcast_within(series.select("ts", "price"), series_bound)
     parsed = parse_lines(lines, zone).join(prices, "ts", "left").withColumn(
@@ -62,6 +64,9 @@ def month_settlement(lines: DataFrame, series: DataFrame, series_bound: int | No
         F.sum(F.when(is_out & both, F.col("kwh"))).alias("valued_kwh_out"),
         F.sum(F.when(is_in & both, F.col("kwh"))).alias("valued_kwh_in"),
     ]
+    if fingerprint:
+        parsed = parsed.select("*", *reading_hashes())
+        extra += [F.sum(h).alias(h) for h in FINGERPRINT]
     return finish_stats(parsed.groupBy("report_id", "month").agg(*stats_aggregates(), *extra))
 
 

@@ -34,6 +34,21 @@ def test_meter_stamps_end_in_a_real_offset(spark, text, good):
     assert stamp is good
 
 
+@pytest.mark.parametrize(("text", "hour"), [
+    ("2023-03-26T00:30:00Z", datetime(2023, 3, 26, 2, 30)), ("2023-03-26T01:00Z", datetime(2023, 3, 26, 4)),
+    ("2023-10-29T03:00:00+03:00", datetime(2023, 10, 29, 3)), ("2023-10-29T03:00+02:00", datetime(2023, 10, 29, 3)),
+    ("2022-12-31T12:59:59-09:30", datetime(2023, 1, 1, 0, 29, 59)), ("2023-02-29T10:00:00Z", None),
+    ("2023-01-05T24:00:00Z", None), ("2023-01-05T10:00:60Z", None), ("2023-01-05T10:60Z", None),
+])
+def test_meter_stamps_become_local_hours_in_any_session_time_zone(spark, text, hour):
+    stamps = spark.createDataFrame([(text,)], "t string").select(meter_wall_clock(F.col("t"), "Europe/Vilnius"))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert stamps.first()[0] == hour
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_dates_with_a_line_break_are_refused(spark):
     rows = spark.createDataFrame([("2023-01-05",), ("2023-01-05\n",)], "t string").select(iso_date(F.col("t"))).collect()
     assert [r[0] for r in rows] == [date(2023, 1, 5), None]

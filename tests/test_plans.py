@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from solarledger import jobs
-from tests.conftest import sf_dir
+from solarledger.batch import Batch
+from tests.conftest import sf_dir, write_tables
 
 LAZY_QUERIES = [
     "validate_reports", "normalize_readings", "monthly_energy", "compare_plans", "plan_balances", "net_billing",
@@ -31,6 +34,17 @@ def test_prices_are_broadcast_to_readings(spark):
     assert "BroadcastHashJoin" in text and "BroadcastExchange" in text
 
 
+def test_gap_readings_are_counted_while_the_lines_are_validated(spark):
+    # What is left after that one pass reads stored counts, not the raw lines a second time.
+    assert "ts_text" not in plan_text(jobs.spot_coverage_gaps(spark, sf_dir("sf0.001")))
+
+
+def test_price_files_that_repeat_hours_do_not_raise_the_broadcast_bound(spark, tmp_path):
+    loaded = datetime(2024, 1, 1)
+    lines = [(f"file{f}", loaded, h + 1, f"2023-01-01 0{h}:00:00", "1.5") for f in range(5) for h in range(3)]
+    assert Batch(spark, write_tables(spark, tmp_path, {"price_files": lines})).series_bound == 3
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     text = plan_text(jobs.hourly_values(spark, sf_dir("sf0.001")))
     assert "In(energy_type, [P+,P-])" in text

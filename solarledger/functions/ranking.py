@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from solarledger.functions.joins import in_small_tasks
+
 
 def position_in_group(
     df: DataFrame,
@@ -49,15 +51,19 @@ def prior_max_in_group(
     value_col: str,
     bucket_width: int,
     name: str,
+    rows: int,
 ) -> DataFrame:
-    """Add `name`: max(value_col) over rows of the group whose integer `order_col` is strictly smaller."""
+    """Add `name`: max(value_col) over rows of the group whose integer `order_col` is strictly smaller.
+
+    `rows` bounds the rows of `df`; it sets how many tasks share the sorting.
+    """
     b = "__bucket"
     staged = df.withColumn(b, F.floor(F.col(order_col) / F.lit(bucket_width)))
     per_bucket = staged.groupBy(*group, b).agg(F.max(value_col).alias("__bmax"))
     prior = Window.partitionBy(*group).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*group, b, F.max("__bmax").over(prior).alias("__carry"))
     inner = Window.partitionBy(*group, b).orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
-    within = staged.withColumn("__inner", F.max(value_col).over(inner))
+    within = in_small_tasks(staged, rows, *group, b).withColumn("__inner", F.max(value_col).over(inner))
     return (
         within.join(carried, [*group, b], "inner")
         .withColumn(name, F.greatest("__carry", "__inner"))

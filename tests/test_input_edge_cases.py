@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from solarledger.functions import joins
 from solarledger.functions.text import decode_html_text
 from solarledger.functions.timeparse import iso_date, meter_wall_clock
 from solarledger.operators.metering import parse_lines, report_line_anomalies
@@ -92,3 +93,14 @@ def test_late_lines_count_with_and_without_an_object_number(spark, object_no):
     reports = frame(spark, "meter_reports", [rows_of(spark, "meter_reports", report_id=1)])
     row = report_line_anomalies(frame(spark, "meter_lines", lines), reports).first()
     assert (row.lines, row.late_lines) == (16, 8)
+
+
+def test_line_anomalies_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 1)
+    lines = [rows_of(spark, "meter_lines", report_id=1, line_no=n, object_no="A", energy_type=kind, kwh_text=kwh, power_text="9", ts_text=ts)
+             for n, ts in enumerate(["2023-01-01T05:00:00Z", "2023-01-01T03:00:00Z", "2023-01-01T03:00Z"])
+             for kind, kwh in (("P+", "1"), ("P-", " "), ("Q+", "1"), ("Q-", "1"), ("Q-", "1"))]
+    reports = frame(spark, "meter_reports", [rows_of(spark, "meter_reports", report_id=1)])
+    result = report_line_anomalies(frame(spark, "meter_lines", lines), reports)
+    assert result._jdf.queryExecution().executedPlan().toString().count(", 15), REPARTITION_BY_NUM") == 2
+    assert result.first()[:] == (1, 15, 3, 3, 5, 10, 0)

@@ -57,3 +57,9 @@ def test_every_window_is_partitioned(spark, name):
     for line in text.splitlines():
         if "Window [" in line and "WindowGroupLimit" not in line:
             assert "], [" in line and not line.rstrip().endswith("[], [")
+
+
+def test_site_history_sorts_the_lines_once(spark):
+    text = plan_text(jobs.site_energy_history(spark, sf_dir("sf0.001")))
+    assert text.count("hashpartitioning(hour_start") == 1 and "collect_set" not in text
+    assert len([line for line in text.splitlines() if "Sort [" in line and "hour_start" in line]) == 1

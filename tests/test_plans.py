@@ -63,3 +63,9 @@ def test_site_history_sorts_the_lines_once(spark):
     text = plan_text(jobs.site_energy_history(spark, sf_dir("sf0.001")))
     assert text.count("hashpartitioning(hour_start") == 1 and "collect_set" not in text
     assert len([line for line in text.splitlines() if "Sort [" in line and "hour_start" in line]) == 1
+
+
+@pytest.mark.parametrize("name", ["normalize_readings", "hourly_values"])
+def test_meter_stamps_are_read_by_one_cast(spark, name):
+    text = plan_text(getattr(jobs, name)(spark, sf_dir("sf0.001")))
+    assert "as timestamp)" in text and "make_timestamp" not in text and "convert_timezone" not in text

@@ -8,6 +8,8 @@ import pytest
 
 from solarledger import jobs
 from solarledger.batch import Batch
+from solarledger.operators import metering
+from solarledger.plans import maintenance
 from tests.conftest import sf_dir, write_tables
 
 LAZY_QUERIES = [
@@ -69,3 +71,10 @@ def test_site_history_sorts_the_lines_once(spark):
 def test_meter_stamps_are_read_by_one_cast(spark, name):
     text = plan_text(getattr(jobs, name)(spark, sf_dir("sf0.001")))
     assert "as timestamp)" in text and "make_timestamp" not in text and "convert_timezone" not in text
+
+
+def test_deleting_reports_parses_the_meter_lines_once(spark, tmp_path):
+    batch = Batch(spark, sf_dir("sf0.001"))
+    maintenance.publish_deletions(batch, str(tmp_path / "store"))
+    # Validation and readings both start from the stored typed lines, not from the raw texts.
+    assert "ts_text" not in plan_text(batch.readings) and "ts_text" not in plan_text(metering.month_stats(batch.lines))

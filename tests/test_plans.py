@@ -9,7 +9,7 @@ import pytest
 from solarledger import jobs
 from solarledger.batch import Batch
 from solarledger.operators import metering
-from solarledger.plans import maintenance
+from solarledger.plans import maintenance, nightly
 from tests.conftest import sf_dir, write_tables
 
 LAZY_QUERIES = [
@@ -78,3 +78,16 @@ def test_deleting_reports_parses_the_meter_lines_once(spark, tmp_path):
     maintenance.publish_deletions(batch, str(tmp_path / "store"))
     # Validation and readings both start from the stored typed lines, not from the raw texts.
     assert "ts_text" not in plan_text(batch.readings) and "ts_text" not in plan_text(metering.month_stats(batch.lines))
+
+
+def test_nightly_update_parses_the_meter_lines_once(spark, tmp_path, monkeypatch):
+    parsed, write = [], nightly.write_once
+
+    def watched(spark_, df, path, *args, **kwargs):
+        if "from_utc_timestamp" in plan_text(df):
+            parsed.append(path.rsplit("/", 1)[-1])
+        return write(spark_, df, path, *args, **kwargs)
+
+    monkeypatch.setattr(nightly, "write_once", watched)
+    nightly.nightly_update(Batch(spark, sf_dir("sf0.001")), str(tmp_path / "store"), "1")
+    assert parsed == ["typed_lines"]
